@@ -26,15 +26,19 @@ def canonical_cluster(c, cfg: StudyConfig = DEFAULT_CONFIG, default: str | None
     Squishes white space, turns null or empty text into the default level, rewrites
     legacy spellings, and gives null for anything outside the declared levels
     (case-sensitive), so that cleaning drops the row. Idempotent.
+
+    The squished text is looked up once in a literal map (levels map to
+    themselves, aliases to their level, empty text to the default), so the regular
+    expression runs once per row however often Catalyst inlines the result.
     """
     default = cfg.default_cluster if default is None else default
     aliases = cfg.cluster_aliases if aliases is None else aliases
     levels = cfg.cluster_levels if levels is None else levels
-    s = squish(c)
-    s = F.when(s.isNull() | (s == F.lit("")), F.lit(default)).otherwise(s)
-    for old, new in aliases:
-        s = F.when(s == F.lit(old), F.lit(new)).otherwise(s)
-    return F.when(s.isin(*levels), s).otherwise(F.lit(None).cast("string"))
+    mapping = {v: v for v in levels}
+    mapping.update(dict(aliases))
+    mapping[""] = default
+    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    return lookup[F.coalesce(squish(c), F.lit(""))]
 
 
 def level_rank(c, levels) -> Column:

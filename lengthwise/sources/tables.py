@@ -28,9 +28,35 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One table of ``base_dir``; column pruning and filters reach the parquet scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+# Key used to spread each table's rows over tasks when its files give too few splits.
+# Only tables whose rows carry heavy per-row work (JSON bodies and credits) are spread.
+SPREAD_KEYS = {
+    "recordings": "recording_id",
+    "search_pages": "page_id",
+}
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One table of ``base_dir``; column pruning and filters reach the parquet scan.
+
+    With ``spread``, a table whose files yield fewer input splits than the
+    session's default parallelism is hash-partitioned by its key, so that the
+    per-row work (regular expressions, JSON parsing) uses every core. Large inputs
+    already have enough splits and are left as they are, without a shuffle.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    key = SPREAD_KEYS.get(name)
+    if spread and key is not None:
+        df = spread_rows(df, key)
+    return df
+
+
+def spread_rows(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the cluster has cores."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
 
 
 def require_tables(spark: SparkSession, base_dir: str, names) -> dict:
