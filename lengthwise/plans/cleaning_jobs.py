@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lengthwise.config import DEFAULT_CONFIG
-from lengthwise.operators import cleaning, marts
+from lengthwise.operators import approx, cleaning, distributions, marts, profiling
 from lengthwise.sources import read_table
 
 
@@ -99,3 +99,46 @@ def mart_consistency_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.mart_consistency_checks(
         tagged, unique, marts.yearly_overall(unique), marts.yearly_by_era(unique),
         marts.yearly_by_cluster(tagged), marts.summary_era(unique), marts.summary_cluster(tagged))
+
+
+def length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return distributions.length_histogram(unique_unit(spark, base_dir))
+
+
+def year_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return distributions.year_histogram(unique_unit(spark, base_dir))
+
+
+def dataset_dims(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    tagged = cleaning.tagged_unit(raw)
+    return profiling.dataset_dims(raw, tagged, cleaning.unique_from_tagged(tagged))
+
+
+def profile_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.profile_strings(_raw(spark, base_dir))
+
+
+def profile_numerics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.profile_numerics(cleaning.enforce_types(_raw(spark, base_dir)))
+
+
+def servable_guard(spark: SparkSession, base_dir: str) -> DataFrame:
+    tagged = tagged_unit(spark, base_dir)
+    return profiling.servable_guard(tagged, cleaning.unique_from_tagged(tagged))
+
+
+def recording_tag_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.recording_tag_overlap(tagged_unit(spark, base_dir))
+
+
+def approx_yearly_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_yearly_quantiles(unique_unit(spark, base_dir))
+
+
+def approx_yearly_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_yearly_by_cluster(tagged_unit(spark, base_dir))
+
+
+def approx_recordings_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_recordings_per_tag(_raw(spark, base_dir))
