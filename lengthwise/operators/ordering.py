@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lengthwise.sources.workspace import checkpoint_root
+
 
 def first_per_key(df: DataFrame, keys, order) -> DataFrame:
     """Keep one row per ``keys``: the first by ``order`` (which must break all ties).
@@ -25,6 +27,7 @@ def dense_rank_within(df: DataFrame, group_cols, order_cols, rank_col: str = "ra
     range-partitioned on (group, order), sorted within partitions, and numbered in
     place; a small table of per-(partition, group) counts gives each partition's
     starting offset within the group. ``order_cols`` must make the order total.
+    The numbered rows are checkpointed under the session's checkpoint folder.
     """
     sort_cols = [F.col(c) if isinstance(c, str) else c for c in group_cols] + list(order_cols)
     n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -32,6 +35,10 @@ def dense_rank_within(df: DataFrame, group_cols, order_cols, rank_col: str = "ra
               .sortWithinPartitions(*sort_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    # The numbering depends on physical partitions, and it is read twice below, so
+    # it is stored once (a reliable checkpoint) and both reads see the same rows.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     gkeys = list(group_cols)
     per_part = ranged.groupBy("_pid", *gkeys).agg(
         F.min("_mid").alias("_first_mid"), F.count(F.lit(1)).alias("_cnt"))
