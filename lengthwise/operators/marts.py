@@ -223,3 +223,10 @@ MART_CONSISTENCY_CHECKS_SQL = """
 SELECT * FROM (VALUES ('overall_sum', true), ('cluster_sum', true), ('era_drop', true),
   ('era_rollup', true), ('cluster_rollup', true), ('tagged_ge_unique', true)) v(check_name, passed)
 """
+
+CLEAN_AND_PUBLISH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql}) t" for name, sql in (
+        ("tagged_unit", TAGGED_UNIT_SQL), ("unique_unit", UNIQUE_UNIT_SQL),
+        ("yearly_overall", YEARLY_OVERALL_SQL), ("yearly_by_era", YEARLY_BY_ERA_SQL),
+        ("yearly_by_cluster", YEARLY_BY_CLUSTER_SQL), ("summary_era", SUMMARY_ERA_SQL),
+        ("summary_cluster", SUMMARY_CLUSTER_SQL)))

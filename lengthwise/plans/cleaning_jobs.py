@@ -7,10 +7,12 @@ tables, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lengthwise.config import DEFAULT_CONFIG
 from lengthwise.operators import approx, cleaning, distributions, marts, profiling
-from lengthwise.sources import read_table
+from lengthwise.sources import read_table, read_tables
+from lengthwise.sources.workspace import work_path
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,3 +144,45 @@ def approx_yearly_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_recordings_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_recordings_per_tag(_raw(spark, base_dir))
+
+
+PUBLISHED_TABLES = ("tagged_unit", "unique_unit", "yearly_overall", "yearly_by_era", "yearly_by_cluster",
+                    "summary_era", "summary_cluster")
+
+
+def publish(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Clean ``raw`` and write both units and five marts under ``out_dir``, overwriting.
+
+    The tagged unit is written first and read back; the unique unit and every mart
+    are computed from written tables, so each stage starts from stored data rather
+    than from the whole lineage. Returns (table_name, n_rows) of the tables read
+    back. The overall summary is only computed on demand, never written.
+    """
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    tagged = write(cleaning.tagged_unit(raw), "tagged_unit")
+    unique = write(cleaning.unique_from_tagged(tagged), "unique_unit")
+    written = {
+        "tagged_unit": tagged,
+        "unique_unit": unique,
+        "yearly_overall": write(marts.yearly_overall(unique), "yearly_overall"),
+        "yearly_by_era": write(marts.yearly_by_era(unique), "yearly_by_era"),
+        "yearly_by_cluster": write(marts.yearly_by_cluster(tagged), "yearly_by_cluster"),
+        "summary_era": write(marts.summary_era(unique), "summary_era"),
+        "summary_cluster": write(marts.summary_cluster(tagged), "summary_cluster"),
+    }
+    counts = [written[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
+              for name in PUBLISHED_TABLES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def clean_and_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole cleaning job over ``raw_tagged``; fails first if any input is missing."""
+    (raw,) = read_tables(spark, base_dir, "raw_tagged")
+    return publish(spark, raw, work_path(spark, "clean_and_publish"))
