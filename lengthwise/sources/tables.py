@@ -29,10 +29,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 # Key used to spread each table's rows over tasks when its files give too few splits.
-# Only tables whose rows carry heavy per-row work (JSON bodies and credits) are spread.
+# Only tables whose rows carry heavy per-row work (JSON bodies, credits, text cleaning)
+# are spread.
 SPREAD_KEYS = {
     "recordings": "recording_id",
     "search_pages": "page_id",
+    "raw_tagged": "row_no",
 }
 
 
