@@ -18,8 +18,9 @@ def length_stats(value: str = "length_sec", weight: str | None = None) -> list:
             F.avg(value).alias("mean_len"),
             F.median(value).alias("median_len"),
         ]
+    present = F.when(F.col(value).isNotNull(), F.col(weight))
     return [
         F.sum(weight).cast("long").alias("n"),
-        (F.sum(F.col(value) * F.col(weight)) / F.sum(weight)).alias("mean_len"),
+        (F.sum(F.col(value) * F.col(weight)) / F.sum(present)).alias("mean_len"),
         F.percentile(F.col(value), F.lit(0.5), F.col(weight)).alias("median_len"),
     ]

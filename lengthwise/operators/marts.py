@@ -1,9 +1,12 @@
 """Aggregate marts over the two units: yearly series, era and cluster summaries.
 
 Every statistic set is ``n``, ``mean_len`` and the exact ``median_len`` of
-``length_sec``. Exact percentiles keep a value->count map per group; after the
-cleaning bounds (30–1800 s) that map is bounded by the number of distinct
-lengths, not by the row count, and it is combined map-side before the shuffle.
+``length_sec``. Exact medians are computed in two stages (:func:`stats_by`):
+first a plain count per (group, length), which combines map-side and spreads
+over every shuffle partition, then a weighted percentile per group over that
+histogram. The second stage reads at most one row per distinct length of a
+group, so a group holding a large share of all rows (one year, one hot tag)
+never sends its rows to a single task.
 """
 
 from __future__ import annotations
@@ -16,14 +19,30 @@ from lengthwise.functions import length_stats, level_rank
 from lengthwise.operators.cleaning import TAGGED_UNIT_SQL, UNIQUE_UNIT_SQL
 
 
+def length_histogram_by(df: DataFrame, keys, value: str = "length_sec", count: str = "cnt") -> DataFrame:
+    """(keys, value, count): the rows reduced to one row per group and distinct value."""
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count))
+
+
+def stats_by(df: DataFrame, keys, value: str = "length_sec") -> DataFrame:
+    """``n``, ``mean_len`` and exact ``median_len`` of ``value`` per group of ``keys``.
+
+    The same numbers as one ``groupBy(keys)`` with ``count``, ``avg`` and
+    ``median``, computed from the (group, value) histogram so the per-group
+    stage is bounded by distinct values instead of rows.
+    """
+    hist = length_histogram_by(df, keys, value, "_cnt")
+    return hist.groupBy(*keys).agg(*length_stats(value, weight="_cnt"))
+
+
 def yearly_overall(unique: DataFrame) -> DataFrame:
     """Length statistics per release year over unique recordings: the main trend series."""
-    return unique.groupBy("release_year").agg(*length_stats())
+    return stats_by(unique, ["release_year"])
 
 
 def yearly_by_era(unique: DataFrame) -> DataFrame:
     """Yearly statistics with each year's era label (the year determines the era)."""
-    return unique.groupBy("release_year", "era").agg(*length_stats())
+    return stats_by(unique, ["release_year", "era"])
 
 
 def yearly_by_cluster(tagged: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -31,17 +50,20 @@ def yearly_by_cluster(tagged: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> D
 
     ``position`` is a global order over the small aggregated mart (years x clusters).
     """
-    agg = tagged.groupBy("release_year", "genre_cluster").agg(*length_stats())
+    agg = stats_by(tagged, ["release_year", "genre_cluster"])
     w = Window.orderBy("release_year", level_rank("genre_cluster", cfg.cluster_levels))
     return agg.withColumn("position", F.row_number().over(w))
 
 
 def summary_overall(unique: DataFrame) -> DataFrame:
     """Exactly one row: tracks, year span, mean, median and quartiles of length."""
-    q = F.percentile("length_sec", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (unique.agg(F.count(F.lit(1)).alias("n_tracks"), F.min("release_year").alias("min_year"),
-                       F.max("release_year").alias("max_year"), F.avg("length_sec").alias("mean_len"),
-                       q.alias("_q"))
+    hist = length_histogram_by(unique, ["release_year"])
+    q = F.percentile("length_sec", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt"))
+    present = F.when(F.col("length_sec").isNotNull(), F.col("cnt"))
+    return (hist.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("n_tracks"),
+                     F.min("release_year").alias("min_year"), F.max("release_year").alias("max_year"),
+                     (F.sum(F.col("length_sec") * F.col("cnt")) / F.sum(present)).alias("mean_len"),
+                     q.alias("_q"))
             .select("n_tracks", "min_year", "max_year", "mean_len",
                     F.col("_q")[1].alias("median_len"), F.col("_q")[0].alias("p25_len"),
                     F.col("_q")[2].alias("p75_len")))
@@ -49,20 +71,20 @@ def summary_overall(unique: DataFrame) -> DataFrame:
 
 def summary_era(unique: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Statistics per era over unique recordings, with ``position`` in era order."""
-    return (unique.groupBy("era").agg(*length_stats())
+    return (stats_by(unique, ["era"])
             .withColumn("position", level_rank("era", cfg.era_labels)))
 
 
 def summary_cluster(tagged: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Statistics per cluster over the tagged unit; ``position`` by n descending, ties in level order."""
-    agg = tagged.groupBy("genre_cluster").agg(*length_stats())
+    agg = stats_by(tagged, ["genre_cluster"])
     w = Window.orderBy(F.desc("n"), level_rank("genre_cluster", cfg.cluster_levels))
     return agg.withColumn("position", F.row_number().over(w))
 
 
 def yearly_by_tag(tagged: DataFrame) -> DataFrame:
     """Yearly statistics for every tag over the tagged unit, with the tag's total count."""
-    agg = tagged.groupBy("genre_tag", "release_year").agg(*length_stats())
+    agg = stats_by(tagged, ["genre_tag", "release_year"])
     return agg.withColumn("total_n", F.sum("n").over(Window.partitionBy("genre_tag")))
 
 
@@ -82,19 +104,28 @@ def era_median_change(summary: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) ->
 def tag_era_decline(tagged: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tags ranked by the change in median length from the first to the last era.
 
-    One aggregation pass computes both eras' medians per tag (conditional
-    percentiles) and the tag's most frequent cluster (``mode``, ties to the
-    smallest label).
+    Both eras' medians per tag come from one (tag, cluster, era, length)
+    histogram, so a tag with a large share of the rows is pre-aggregated before
+    its per-tag stage. The tag's cluster is its most frequent one, ties to the
+    smallest label.
     """
     first, last = cfg.first_era, cfg.last_era
-    in_first = F.when(F.col("era") == first, F.col("length_sec"))
-    in_last = F.when(F.col("era") == last, F.col("length_sec"))
-    per_tag = tagged.groupBy("genre_tag").agg(
-        F.mode("genre_cluster", deterministic=True).alias("genre_cluster"),
-        F.count(in_first).alias("n_first"), F.count(in_last).alias("n_last"),
-        F.median(in_first).alias("median_first"), F.median(in_last).alias("median_last"),
+    hist = length_histogram_by(tagged, ["genre_tag", "genre_cluster", "era"])
+    by_cluster = hist.groupBy("genre_tag", "genre_cluster").agg(F.sum("cnt").alias("_c"))
+    top = Window.partitionBy("genre_tag").orderBy(F.desc("_c"), "genre_cluster")
+    modes = (by_cluster.withColumn("_r", F.row_number().over(top)).where(F.col("_r") == 1)
+             .select("genre_tag", "genre_cluster"))
+
+    def in_era(era, col):
+        return F.when(F.col("era") == era, F.col(col))
+
+    per_tag = hist.groupBy("genre_tag").agg(
+        F.coalesce(F.sum(in_era(first, "cnt")), F.lit(0)).cast("long").alias("n_first"),
+        F.coalesce(F.sum(in_era(last, "cnt")), F.lit(0)).cast("long").alias("n_last"),
+        F.percentile(in_era(first, "length_sec"), F.lit(0.5), F.col("cnt")).alias("median_first"),
+        F.percentile(in_era(last, "length_sec"), F.lit(0.5), F.col("cnt")).alias("median_last"),
     ).where((F.col("n_first") > 0) & (F.col("n_last") > 0))
-    ranked = per_tag.withColumn(
+    ranked = per_tag.join(modes, "genre_tag").withColumn(
         "change_pct", F.lit(100.0) * (F.col("median_last") / F.col("median_first") - 1))
     w = Window.orderBy("change_pct", "genre_tag")
     return ranked.withColumn("decline_rank", F.row_number().over(w)).select(
@@ -105,7 +136,11 @@ def tag_era_decline(tagged: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> Dat
 def mart_consistency_checks(tagged: DataFrame, unique: DataFrame, y_overall: DataFrame,
                             y_era: DataFrame, y_cluster: DataFrame, s_era: DataFrame,
                             s_cluster: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
-    """One row per check (check_name, passed) that the marts agree with each other and the units."""
+    """One row per check (check_name, passed) that the marts agree with each other and the units.
+
+    Counts and medians must be equal; means are compared within ``rel_tol``, since
+    a floating sum depends on the order the rows are added in.
+    """
 
     def close(a, b):
         return F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b), F.lit(1e-300))
@@ -123,7 +158,9 @@ def mart_consistency_checks(tagged: DataFrame, unique: DataFrame, y_overall: Dat
                          F.col("median_len").alias("d2"))
     era_drop = (e.join(o, "release_year", "full_outer")
                 .agg(F.count(F.lit(1)).alias("rows"),
-                     F.count_if(F.col("n1").eqNullSafe(F.col("n2")) & F.col("m1").eqNullSafe(F.col("m2"))
+                     F.count_if(F.col("n1").eqNullSafe(F.col("n2"))
+                                & F.coalesce(close(F.col("m1"), F.col("m2")),
+                                             F.col("m1").isNull() & F.col("m2").isNull())
                                 & F.col("d1").eqNullSafe(F.col("d2"))).alias("same"))
                 .select(F.lit("era_drop"), F.col("rows") == F.col("same")))
 
