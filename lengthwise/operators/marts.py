@@ -82,6 +82,22 @@ def summary_cluster(tagged: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> Dat
     return agg.withColumn("position", F.row_number().over(w))
 
 
+def era_cluster_summary(tagged: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Statistics per (era, cluster) over the tagged unit, with each cluster's median change.
+
+    ``change_pct`` is the percent change of the median from the cluster's first-era
+    median, which shows whether the era difference holds inside every cluster.
+    ``position`` orders rows by era, then cluster level.
+    """
+    agg = stats_by(tagged, ["era", "genre_cluster"])
+    base = F.max(F.when(F.col("era") == cfg.first_era, F.col("median_len"))).over(
+        Window.partitionBy("genre_cluster"))
+    w = Window.orderBy(level_rank("era", cfg.era_labels), level_rank("genre_cluster", cfg.cluster_levels))
+    return agg.select("era", "genre_cluster", "n", "mean_len", "median_len",
+                      (F.lit(100.0) * (F.col("median_len") / base - 1)).alias("change_pct"),
+                      F.row_number().over(w).alias("position"))
+
+
 def yearly_by_tag(tagged: DataFrame) -> DataFrame:
     """Yearly statistics for every tag over the tagged unit, with the tag's total count."""
     agg = stats_by(tagged, ["genre_tag", "release_year"])
@@ -231,6 +247,13 @@ YEARLY_BY_TAG_SQL = f"""
 SELECT *, sum(n) OVER (PARTITION BY genre_tag) AS total_n FROM (
   SELECT genre_tag, release_year, {_STATS_SQL} FROM ({TAGGED_UNIT_SQL}) t GROUP BY genre_tag, release_year) a
 """
+ERA_CLUSTER_SUMMARY_SQL = f"""
+SELECT era, genre_cluster, n, mean_len, median_len,
+  100.0 * (median_len / max(CASE WHEN era = '{DEFAULT_CONFIG.first_era}' THEN median_len END)
+    OVER (PARTITION BY genre_cluster) - 1) AS change_pct,
+  CAST(row_number() OVER (ORDER BY {_ERA_RANK_SQL}, {_CLUSTER_RANK_SQL}) AS INTEGER) AS position
+FROM (SELECT era, genre_cluster, {_STATS_SQL} FROM ({TAGGED_UNIT_SQL}) t GROUP BY era, genre_cluster) a
+"""
 ERA_MEDIAN_CHANGE_SQL = f"""
 SELECT era, median_len,
   100.0 * (median_len / max(CASE WHEN era = '{DEFAULT_CONFIG.first_era}' THEN median_len END) OVER () - 1) AS change_pct,

@@ -6,6 +6,8 @@ tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +92,11 @@ def era_median_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.era_median_change(summary_era(spark, base_dir), DEFAULT_CONFIG)
 
 
+def era_cluster_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length statistics per era and cluster, with each cluster's change from its first era."""
+    return marts.era_cluster_summary(tagged_unit(spark, base_dir))
+
+
 def tag_era_decline(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.tag_era_decline(tagged_unit(spark, base_dir))
 
@@ -156,7 +163,9 @@ def publish(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     The tagged unit is written first and read back; the unique unit and every mart
     are computed from written tables, so each stage starts from stored data rather
     than from the whole lineage. Returns (table_name, n_rows) of the tables read
-    back. The overall summary is only computed on demand, never written.
+    back. Before returning, the six mart consistency checks run over the written
+    tables and a failure stops the release with :class:`marts.MartCheckError`.
+    The overall summary is only computed on demand, never written.
     """
     def write(df: DataFrame, name: str) -> DataFrame:
         path = f"{out_dir}/{name}"
@@ -174,6 +183,9 @@ def publish(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
         "summary_era": write(marts.summary_era(unique), "summary_era"),
         "summary_cluster": write(marts.summary_cluster(tagged), "summary_cluster"),
     }
+    marts.assert_marts_consistent(marts.mart_consistency_checks(
+        tagged, unique, written["yearly_overall"], written["yearly_by_era"], written["yearly_by_cluster"],
+        written["summary_era"], written["summary_cluster"]))
     counts = [written[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
               for name in PUBLISHED_TABLES]
     out = counts[0]
@@ -185,4 +197,5 @@ def publish(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
 def clean_and_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole cleaning job over ``raw_tagged``; fails first if any input is missing."""
     (raw,) = read_tables(spark, base_dir, "raw_tagged")
-    return publish(spark, raw, work_path(spark, "clean_and_publish"))
+    folder = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
+    return publish(spark, raw, work_path(spark, "clean_and_publish", folder))
