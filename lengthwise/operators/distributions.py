@@ -5,10 +5,11 @@ width is ``(max - min) / (bins - 1)`` and the first bin is centred on the minimu
 so bin ``k`` (1-based) covers ``(lo, hi]`` with ``lo = min - w/2 + (k-1) w``. A
 constant column gives one bin centred on its value; no rows give no bins.
 
-The range is a one-row global aggregate joined back to the rows (a broadcast whose
-size is one row by construction); the counts are a partial-combined aggregate,
-and the full bin list is generated from the same one-row range, so nothing
-passes through the driver.
+The rows are first reduced to a (value, count) histogram, a partial-combined
+aggregate whose size is the number of distinct values. The range is a scalar
+subquery over that histogram (computed once, then used as a constant), the bin
+counts are summed from it, and the full bin list is generated from the range, so
+the rows are read once and nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -21,22 +22,21 @@ from lengthwise.operators.cleaning import UNIQUE_UNIT_SQL
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     """(bin, lo, hi, n) for every bin; the sum of n equals the non-null row count."""
-    v = F.col(value).cast("double")
-    rng = (df.agg(F.min(v).alias("_min"), F.max(v).alias("_max"), F.count(v).alias("_rows"))
-           .where(F.col("_rows") > 0)
-           .withColumn("_w", (F.col("_max") - F.col("_min")) / F.lit(float(bins - 1)))
-           .withColumn("_nb", F.when(F.col("_w") > 0, F.lit(bins)).otherwise(F.lit(1)))
-           .withColumn("_origin", F.col("_min") - F.col("_w") / 2))
-    idx = F.when(F.col("_w") > 0, F.ceil((F.col("_x") - F.col("_origin")) / F.col("_w"))).otherwise(F.lit(1))
-    counts = (df.select(v.alias("_x")).where(F.col("_x").isNotNull())
-              .crossJoin(F.broadcast(rng.select("_origin", "_w", "_nb")))
-              .select(F.least(F.greatest(idx, F.lit(1)), F.col("_nb")).cast("int").alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
-    all_bins = rng.select("_origin", "_w", F.explode(F.sequence(F.lit(1), F.col("_nb"))).alias("bin"))
+    vals = (df.select(F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+            .groupBy("_x").agg(F.count(F.lit(1)).alias("_c")))
+    rng = vals.agg(F.struct(F.min("_x").alias("mn"), F.max("_x").alias("mx")).alias("r")).scalar()
+    width = (rng["mx"] - rng["mn"]) / F.lit(float(bins - 1))
+    n_bins = F.when(width > 0, F.lit(bins)).otherwise(F.lit(1))
+    origin = rng["mn"] - width / 2
+    idx = F.when(width > 0, F.ceil((F.col("_x") - origin) / width)).otherwise(F.lit(1))
+    counts = (vals.select(F.least(F.greatest(idx, F.lit(1)), n_bins).cast("int").alias("bin"), "_c")
+              .groupBy("bin").agg(F.sum("_c").alias("n")))
+    all_bins = (vals.agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 0)
+                .select(F.explode(F.sequence(F.lit(1), n_bins)).alias("bin")))
     return (all_bins.join(counts, "bin", "left")
             .select(F.col("bin").cast("int").alias("bin"),
-                    (F.col("_origin") + (F.col("bin") - 1) * F.col("_w")).alias("lo"),
-                    (F.col("_origin") + F.col("bin") * F.col("_w")).alias("hi"),
+                    (origin + (F.col("bin") - 1) * width).alias("lo"),
+                    (origin + F.col("bin") * width).alias("hi"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 

@@ -161,13 +161,13 @@ def mart_consistency_checks(tagged: DataFrame, unique: DataFrame, y_overall: Dat
     def close(a, b):
         return F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b), F.lit(1e-300))
 
+    unique_rows = unique.agg(F.count(F.lit(1))).scalar()
+    tagged_rows = tagged.agg(F.count(F.lit(1))).scalar()
     overall_sum = (y_overall.agg(F.sum("n").alias("a"))
-                   .crossJoin(unique.agg(F.count(F.lit(1)).alias("b")))
                    .select(F.lit("overall_sum").alias("check_name"),
-                           F.coalesce(F.col("a"), F.lit(0)) == F.col("b")))
+                           F.coalesce(F.col("a"), F.lit(0)) == unique_rows))
     cluster_sum = (y_cluster.agg(F.sum("n").alias("a"))
-                   .crossJoin(tagged.agg(F.count(F.lit(1)).alias("b")))
-                   .select(F.lit("cluster_sum"), F.coalesce(F.col("a"), F.lit(0)) == F.col("b")))
+                   .select(F.lit("cluster_sum"), F.coalesce(F.col("a"), F.lit(0)) == tagged_rows))
     e = y_era.select("release_year", F.col("n").alias("n1"), F.col("mean_len").alias("m1"),
                      F.col("median_len").alias("d1"))
     o = y_overall.select("release_year", F.col("n").alias("n2"), F.col("mean_len").alias("m2"),
