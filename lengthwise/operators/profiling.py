@@ -57,18 +57,33 @@ def profile_strings(df: DataFrame, columns=RAW_TEXT_COLUMNS) -> DataFrame:
 
 
 def profile_numerics(typed: DataFrame, columns=("release_year", "length_ms", "length_sec")) -> DataFrame:
-    """Per numeric column: missing, complete rate, mean, sample sd and exact quartiles (p0..p100)."""
+    """Per numeric column: missing, complete rate, mean, sample sd and exact quartiles (p0..p100).
+
+    The rows are reduced once to a (column, value) histogram; every statistic is
+    computed from it, so each column's final stage reads one row per distinct
+    value rather than every row. The standard deviation takes a second pass over
+    the histogram around the column's mean, which keeps it numerically stable.
+    """
     long = typed.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "value")
+    hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     probs = (0.0, 0.25, 0.5, 0.75, 1.0)
-    q = F.percentile("value", F.array(*[F.lit(p) for p in probs]))
-    out = long.groupBy("column_name").agg(
-        F.count_if(F.col("value").isNull()).alias("n_missing"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"), q.alias("_q"))
-    return out.select("column_name", "n_missing",
-                      (F.lit(1.0) - F.col("n_missing") / F.col("_rows")).alias("complete_rate"),
-                      "mean", "sd", *[F.col("_q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(probs)])
+    q = F.percentile("value", F.array(*[F.lit(p) for p in probs]), F.col("cnt"))
+    present = F.when(F.col("value").isNotNull(), F.col("cnt"))
+    base = hist.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("cnt"))), F.lit(0)).cast("long").alias("n_missing"),
+        F.sum("cnt").alias("_rows"), F.sum(present).alias("_n"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum(present)).alias("mean"), q.alias("_q"))
+    spread = (hist.where(F.col("value").isNotNull())
+              .join(base.select("column_name", F.col("mean").alias("_m")), "column_name")
+              .groupBy("column_name")
+              .agg(F.sum(F.col("cnt") * (F.col("value") - F.col("_m")) ** 2).alias("_ss")))
+    sd = F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
+    return (base.join(spread, "column_name", "left")
+            .select("column_name", "n_missing",
+                    (F.lit(1.0) - F.col("n_missing") / F.col("_rows")).alias("complete_rate"),
+                    "mean", sd.alias("sd"),
+                    *[F.col("_q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(probs)]))
 
 
 def servable_guard(tagged: DataFrame, unique: DataFrame) -> DataFrame:
@@ -98,13 +113,22 @@ def value_counts(df: DataFrame, columns=("era", "genre_cluster")) -> DataFrame:
 
 
 def value_checks(raw: DataFrame) -> DataFrame:
-    """One row: year and length bounds, median length, and missing counts of year and length."""
-    return raw.agg(
+    """One row: year and length bounds, median length, and missing counts of year and length.
+
+    Computed from a (year, length) histogram, so the global median reads one row
+    per distinct pair instead of gathering every row's value in one task.
+    """
+    hist = raw.groupBy("release_year", "length_sec").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def missing(c):
+        return F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("cnt"))), F.lit(0)).cast("long")
+
+    return hist.agg(
         F.min("release_year").alias("min_year"), F.max("release_year").alias("max_year"),
         F.min("length_sec").alias("min_len"), F.max("length_sec").alias("max_len"),
-        F.median("length_sec").alias("median_len"),
-        F.count_if(F.col("release_year").isNull()).alias("missing_year"),
-        F.count_if(F.col("length_sec").isNull()).alias("missing_len"))
+        F.percentile("length_sec", F.lit(0.5), F.col("cnt")).alias("median_len"),
+        missing("release_year").alias("missing_year"),
+        missing("length_sec").alias("missing_len"))
 
 
 # ---------------------------------------------------------------------------
