@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lengthwise.operators import cleaning, collection, sampling
+from lengthwise.operators import cleaning, collection, marts, sampling
+from lengthwise.operators.distributions import equal_width_histogram
 from lengthwise.operators.ordering import dense_rank_within
 from lengthwise.plans import collection_jobs
 from lengthwise.plans.incremental_jobs import upsert_in_batches
@@ -33,6 +34,34 @@ def test_rank_within_groups_matches_row_number_with_a_hot_group(spark):
             [(g, s, i, int(r)) for g, s, i, r in expected]
 
 
+def test_histogram_statistics_equal_row_statistics_with_a_hot_group(spark):
+    # Made-up rows: one year holds a third of them, values repeat, some are null.
+    data = [(2001, float(100 + i % 37) + 0.5 * (i % 2)) for i in range(900)]
+    data += [(2000 + i % 9, float(30 + (i * 7) % 500)) for i in range(1800)]
+    data += [(2003, None), (2004, None), (2005, 42.0)]
+    df = spark.createDataFrame(data, "release_year int, length_sec double")
+    plain = df.groupBy("release_year").agg(F.count(F.lit(1)).alias("n"), F.avg("length_sec").alias("mean_len"),
+                                           F.median("length_sec").alias("median_len"))
+    for parts in (1, 7):
+        got = rows(marts.stats_by(df.repartition(parts), ["release_year"]), "release_year")
+        want = rows(plain, "release_year")
+        assert [r[:2] for r in got] == [r[:2] for r in want]
+        for g, w in zip(got, want):
+            assert abs(g[2] - w[2]) <= 1e-9 * abs(w[2]) and g[3] == w[3]
+
+
+def test_histogram_bins_cover_every_row_and_empty_input_gives_no_bins(spark):
+    # Made-up values with a repeated minimum, a null and a value on a bin edge.
+    df = spark.createDataFrame([(v,) for v in (1.0, 1.0, 2.5, 4.0, 7.0, None)], "x double")
+    got = rows(equal_width_histogram(df, "x", 4), "bin")
+    assert [r[0] for r in got] == [1, 2, 3, 4]
+    assert sum(r[3] for r in got) == 5
+    assert got[0][1] == 0.0 and got[-1][2] == 8.0
+    assert equal_width_histogram(df.where("x > 100"), "x", 4).count() == 0
+    constant = rows(equal_width_histogram(df.where("x = 1.0"), "x", 4), "bin")
+    assert [(r[0], r[3]) for r in constant] == [(1, 2)]
+
+
 def test_first_page_offsets_bounds(spark):
     counts = spark.createDataFrame([("a", 1), ("b", 101), ("c", 450), ("d", 0), ("e", 400)],
                                    "genre_tag string, n_hits bigint")
