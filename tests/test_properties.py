@@ -130,3 +130,53 @@ def test_half_written_version_is_ignored(spark, tmp_path):
     assert versions.latest_version(spark, table) == 0
     versions.write_version(spark.range(5), table, 1)
     assert versions.latest_version(spark, table) == 1
+
+
+def _type7(values, p):
+    v = sorted(values)
+    h = (len(v) - 1) * p
+    lo, hi = int(h // 1), int(-(-h // 1))
+    return v[lo] if lo == hi else (hi - h) * v[lo] + (h - lo) * v[hi]
+
+
+def test_two_level_quantiles_equal_brute_force(spark):
+    from lengthwise.operators import selections as S
+    # Made-up tagged rows: one recording per id, a hot year, repeated lengths,
+    # lengths on bucket edges, and recordings carrying two tags.
+    data = []
+    for i in range(400):
+        year = 2001 if i % 3 == 0 else 2000 + i % 7
+        length = 30.0 + (i * 37) % 211 + (0.5 if i % 5 == 0 else 0.0)
+        cluster = ("Mainstream/Commercial", "Underground/Alternative")[i % 2]
+        data.append((i, f"r{i:04d}", "pop" if i % 4 else "ambient", year, cluster, "E", length))
+        if i % 6 == 0:
+            data.append((1000 + i, f"r{i:04d}", "zouk", year, cluster, "E", length))
+    tagged = spark.createDataFrame(
+        data, "row_no long, recording_id string, genre_tag string, release_year int, genre_cluster string, "
+              "era string, length_sec double")
+    specs = spark.createDataFrame(
+        [(2000, 2006, None, None), (2001, 2001, "Mainstream/Commercial", None), (2000, 2005, None, "zouk"),
+         (2002, 2005, None, "zouk"), (2000, 2003, "Underground/Alternative", "pop")],
+        "s_lo int, s_hi int, s_cluster string, s_tag string")
+    canon = {}
+    for row_no, rid, tag, year, cluster, _, length in sorted(data, key=lambda r: (r[1], r[2], r[0])):
+        canon.setdefault(rid, (year, cluster, length))
+    tags = {}
+    for _, rid, tag, year, *_ in data:
+        tags.setdefault(rid, {})[tag] = year
+    probs = [0.0, 0.02, 0.25, 0.5, 0.75, 0.98, 1.0]
+    for width in (1.0, 7.0, 1000.0):
+        totals, _ = S.range_quantiles(specs, S.membership(tagged), probs, width=width)
+        got = {(r["s_lo"], r["s_hi"], r["s_cluster"], r["s_tag"]): r for r in totals.collect()}
+        for lo, hi, cluster, tag in [tuple(r) for r in specs.collect()]:
+            values = [c[2] for rid, c in canon.items()
+                      if lo <= c[0] <= hi and (cluster is None or c[1] == cluster)
+                      and (tag is None or lo <= tags[rid].get(tag, -1) <= hi)]
+            if not values:
+                assert (lo, hi, cluster, tag) not in got
+                continue
+            r = got[(lo, hi, cluster, tag)]
+            assert r["n"] == len(values)
+            assert abs(r["sv"] - sum(values)) <= 1e-6
+            for q, p in zip(r["q"], probs):
+                assert abs(q - _type7(values, p)) <= 1e-9, (lo, hi, cluster, tag, width, p)
