@@ -205,3 +205,23 @@ def test_box_stats_worked_examples(spark):
         outliers = {(r["selection_id"], r["era"], r["length_sec"])
                     for r in S.era_box_outliers(selections, tagged, width=width).collect()}
         assert outliers == {(1, "E1", 1000.0), (1, "E2", 1000.0), (2, "E1", 1000.0)}
+
+
+def test_raw_stream_batches_and_replays_give_the_batch_yearly_series(spark, small_dir, tmp_path):
+    from lengthwise.operators import marts
+    from lengthwise.streaming import raw_stream
+    (raw,) = read_tables(spark, small_dir, "raw_tagged")
+    out = str(tmp_path / "stream")
+    # Batches split by collection order; row_no is unique and increasing.
+    bounds = raw.agg(F.min("row_no"), F.max("row_no")).first()
+    step = (bounds[1] - bounds[0]) // 3 + 1
+    batches = [raw.where(F.floor((F.col("row_no") - bounds[0]) / step) == k) for k in range(3)]
+    for k, batch in enumerate(batches):
+        raw_stream.process_raw_batch(batch, k, out, with_yearly=True)
+    # A restart replays the last two batches.
+    for k in (1, 2):
+        raw_stream.process_raw_batch(batches[k], k, out, with_yearly=True)
+    got = rows(raw_stream.current_yearly(spark, out), "release_year")
+    want = rows(marts.yearly_overall(cleaning.unique_unit(raw)), "release_year")
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    assert all(abs(g[2] - w[2]) <= 1e-9 * w[2] and g[3] == w[3] for g, w in zip(got, want))
