@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lengthwise.config import DEFAULT_CONFIG, StudyConfig
 from lengthwise.operators import sampling
 from lengthwise.sources import read_table, read_tables
-from lengthwise.sources.workspace import work_path
+from lengthwise.sources.workspace import job_path
 
 
 def _catalog(spark: SparkSession, base_dir: str):
@@ -63,8 +63,8 @@ def take_pages(spark: SparkSession, base_dir: str, cfg: StudyConfig = DEFAULT_CO
             .select("genre_tag", "page_offset", "hit_rank", "recording_id"))
 
 
-def _write_sample(spark: SparkSession, raw: DataFrame, name: str) -> DataFrame:
-    path = work_path(spark, name, "raw_tagged")
+def _write_sample(spark: SparkSession, raw: DataFrame, name: str, base_dir: str) -> DataFrame:
+    path = job_path(spark, name, base_dir, "raw_tagged")
     raw.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -74,7 +74,7 @@ def sample_catalog_first_pages(spark: SparkSession, base_dir: str, cfg: StudyCon
     recordings, taxonomy = _catalog(spark, base_dir)
     top = sampling.top_hits(recordings, taxonomy, cfg.page_size * cfg.pages_per_tag, cfg)
     raw = sampling.sampled_raw(top, taxonomy, cfg.page_size, cfg)
-    return _write_sample(spark, raw, "sample_catalog_first_pages")
+    return _write_sample(spark, raw, "sample_catalog_first_pages", base_dir)
 
 
 def sample_catalog_random_pages(spark: SparkSession, base_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -85,4 +85,4 @@ def sample_catalog_random_pages(spark: SparkSession, base_dir: str, cfg: StudyCo
                                            cfg.page_size, cfg.pages_per_tag, cfg.seed)
     sampled = sampling.take_pages(hits, offsets, cfg.page_size)
     raw = sampling.sampled_raw(sampled, taxonomy, cfg.page_size, cfg)
-    return _write_sample(spark, raw, "sample_catalog_random_pages")
+    return _write_sample(spark, raw, "sample_catalog_random_pages", base_dir)

@@ -6,15 +6,13 @@ tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthwise.config import DEFAULT_CONFIG
 from lengthwise.operators import approx, cleaning, distributions, marts, profiling
 from lengthwise.sources import read_table, read_tables
-from lengthwise.sources.workspace import work_path
+from lengthwise.sources.workspace import job_path
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,5 +195,4 @@ def publish(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
 def clean_and_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole cleaning job over ``raw_tagged``; fails first if any input is missing."""
     (raw,) = read_tables(spark, base_dir, "raw_tagged")
-    folder = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return publish(spark, raw, work_path(spark, "clean_and_publish", folder))
+    return publish(spark, raw, job_path(spark, "clean_and_publish", base_dir))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthwise.config import DEFAULT_CONFIG, StudyConfig
 from lengthwise.sources import read_tables
-from lengthwise.sources.workspace import work_path
+from lengthwise.sources.workspace import job_path
 from lengthwise.streaming import upsert
 
 
@@ -36,5 +34,4 @@ def upsert_in_batches(spark: SparkSession, pages: DataFrame, taxonomy: DataFrame
 def incremental_raw_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw collected table built by daily upserts of the landed pages."""
     pages, taxonomy = read_tables(spark, base_dir, "search_pages", "tag_taxonomy")
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return upsert_in_batches(spark, pages, taxonomy, work_path(spark, "incremental_raw_upsert", tag))
+    return upsert_in_batches(spark, pages, taxonomy, job_path(spark, "incremental_raw_upsert", base_dir))

@@ -6,6 +6,7 @@ reach. Only a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -29,3 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path for a job's output tables under the checkpoint folder."""
     return "/".join([checkpoint_root(spark), "lengthwise", *parts])
+
+
+def job_path(spark: SparkSession, job: str, base_dir: str, *parts: str) -> str:
+    """A job's output folder for one input folder: reruns over the same input reuse it,
+    and runs over different inputs never overwrite each other."""
+    return work_path(spark, job, hashlib.sha1(base_dir.encode()).hexdigest()[:12], *parts)
