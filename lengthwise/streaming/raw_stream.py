@@ -66,7 +66,13 @@ def process_raw_batch(batch: DataFrame, batch_id: int, out_dir: str, with_yearly
     spark = batch.sparkSession
     fresh = first_per_key(cleaning.valid_rows(batch, cfg), KEY, ["row_no"])
     seen = stored_tagged(spark, out_dir, below=batch_id)
-    new = fresh if seen is None else fresh.join(seen.select(*KEY), on=KEY, how="left_anti")
+    if seen is None:
+        new = fresh
+    else:
+        # Stored keys are filtered by the batch's keys first (a probe of the small
+        # side), so the stored table is scanned but never shuffled.
+        stored_keys = seen.select(*KEY).join(fresh.select(*KEY), on=KEY, how="left_semi")
+        new = fresh.join(stored_keys, on=KEY, how="left_anti")
     new = versions.write_version(new, tagged_dir(out_dir), batch_id)
     if with_yearly:
         hist = versions.write_version(updated_histogram(spark, out_dir, new, seen, batch_id),
