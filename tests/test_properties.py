@@ -184,11 +184,14 @@ def test_two_level_quantiles_equal_brute_force(spark):
 
 def test_box_stats_worked_examples(spark):
     from lengthwise.operators import selections as S
-    # Made-up rows: eleven lengths in one era, four in another, all in one selection.
+    from lengthwise.config import DEFAULT_CONFIG
+    e1, e2 = DEFAULT_CONFIG.era_labels[:2]
+    # Made-up rows: eleven lengths in one era, four in another, all in one selection;
+    # each row's era is the one its year falls in.
     first = [100.0 + 10 * i for i in range(10)] + [1000.0]
     second = [100.0, 100.0, 100.0, 1000.0]
-    data = [(i, f"a{i:02d}", "pop", 2005, "Mainstream/Commercial", "E1", v) for i, v in enumerate(first)]
-    data += [(50 + i, f"b{i:02d}", "pop", 2015, "Mainstream/Commercial", "E2", v) for i, v in enumerate(second)]
+    data = [(i, f"a{i:02d}", "pop", 2005, "Mainstream/Commercial", e1, v) for i, v in enumerate(first)]
+    data += [(50 + i, f"b{i:02d}", "pop", 2015, "Mainstream/Commercial", e2, v) for i, v in enumerate(second)]
     tagged = spark.createDataFrame(
         data, "row_no long, recording_id string, genre_tag string, release_year int, genre_cluster string, "
               "era string, length_sec double")
@@ -198,13 +201,13 @@ def test_box_stats_worked_examples(spark):
     for width in (1.0, 7.0):
         got = {(r["selection_id"], r["era"]): tuple(r)[2:]
                for r in S.era_box_stats(selections, tagged, width=width).collect()}
-        assert got[(1, "E1")] == (11, 100.0, 125.0, 150.0, 175.0, 190.0)
-        assert got[(1, "E2")] == (4, 100.0, 100.0, 100.0, 325.0, 325.0)
-        assert got[(2, "E1")] == (11, 100.0, 125.0, 150.0, 175.0, 190.0)
-        assert (2, "E2") not in got
+        assert got[(1, e1)] == (11, 100.0, 125.0, 150.0, 175.0, 190.0)
+        assert got[(1, e2)] == (4, 100.0, 100.0, 100.0, 325.0, 325.0)
+        assert got[(2, e1)] == (11, 100.0, 125.0, 150.0, 175.0, 190.0)
+        assert (2, e2) not in got
         outliers = {(r["selection_id"], r["era"], r["length_sec"])
                     for r in S.era_box_outliers(selections, tagged, width=width).collect()}
-        assert outliers == {(1, "E1", 1000.0), (1, "E2", 1000.0), (2, "E1", 1000.0)}
+        assert outliers == {(1, e1, 1000.0), (1, e2, 1000.0), (2, e1, 1000.0)}
 
 
 def test_raw_stream_batches_and_replays_give_the_batch_yearly_series(spark, small_dir, tmp_path):
