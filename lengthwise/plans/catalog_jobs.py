@@ -24,14 +24,17 @@ def first_artist_name(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def release_year_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Release year of every catalogue recording, read from its partial first-release date."""
     return sampling.release_years(read_table(spark, base_dir, "recordings"))
 
 
 def length_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Track length in seconds of every catalogue recording."""
     return sampling.length_seconds(read_table(spark, base_dir, "recordings"))
 
 
 def collected_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue recordings with whether they pass the at-collection rules, and the first rule failed."""
     return sampling.collected_filter(read_table(spark, base_dir, "recordings"))
 
 
@@ -40,6 +43,7 @@ def catalog_tag_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue hits per taxonomy tag in the release window; zero where none."""
     return sampling.hit_counts(*_catalog(spark, base_dir))
 
 

@@ -48,3 +48,14 @@ def test_yearly_series_reads_only_the_columns_it_needs(spark, small_dir):
 def test_taxonomy_join_is_broadcast(spark, small_dir):
     plan = physical_plan(collection_jobs.collected_value_counts(spark, small_dir))
     assert "BroadcastHashJoin" in plan
+
+
+def test_command_line_lists_and_runs_a_job(spark, small_dir, tmp_path, capsys):
+    from lengthwise.__main__ import main
+    assert main(["--list"]) == 0
+    listed = dict(line.split("\t", 1) for line in capsys.readouterr().out.strip().split("\n"))
+    assert "yearly_overall" in listed and all(listed.values())
+    out = str(tmp_path / "yearly")
+    assert main(["yearly_overall", small_dir, out]) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == \
+        sorted(tuple(r) for r in cleaning_jobs.yearly_overall(spark, small_dir).collect())
