@@ -3,9 +3,8 @@
     python -m lengthwise --list
     python -m lengthwise JOB INPUT_FOLDER OUTPUT_PATH [--format parquet|csv]
 
-``spark-submit -m`` style launchers work the same way. The Spark session is taken
-from the environment (master, memory and ``spark.checkpoint.dir`` come from the
-submit command or the cluster defaults).
+The Spark session is taken from the environment: master, memory and
+``spark.checkpoint.dir`` come from ``PYSPARK_SUBMIT_ARGS`` or the cluster defaults.
 """
 
 from __future__ import annotations
