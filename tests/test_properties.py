@@ -142,7 +142,8 @@ def _type7(values, p):
 def test_two_level_quantiles_equal_brute_force(spark):
     from lengthwise.operators import selections as S
     # Made-up tagged rows: one recording per id, a hot year, repeated lengths,
-    # lengths on bucket edges, and recordings carrying two tags.
+    # lengths on bucket edges, and recordings carrying two tags, with their years
+    # agreeing or not.
     data = []
     for i in range(400):
         year = 2001 if i % 3 == 0 else 2000 + i % 7
@@ -150,13 +151,15 @@ def test_two_level_quantiles_equal_brute_force(spark):
         cluster = ("Mainstream/Commercial", "Underground/Alternative")[i % 2]
         data.append((i, f"r{i:04d}", "pop" if i % 4 else "ambient", year, cluster, "E", length))
         if i % 6 == 0:
-            data.append((1000 + i, f"r{i:04d}", "zouk", year, cluster, "E", length))
+            # Some second-tag rows carry another year than the recording's canonical row.
+            data.append((1000 + i, f"r{i:04d}", "zouk", year + (i % 12 == 0), cluster, "E", length))
     tagged = spark.createDataFrame(
         data, "row_no long, recording_id string, genre_tag string, release_year int, genre_cluster string, "
               "era string, length_sec double")
     specs = spark.createDataFrame(
         [(2000, 2006, None, None), (2001, 2001, "Mainstream/Commercial", None), (2000, 2005, None, "zouk"),
-         (2002, 2005, None, "zouk"), (2000, 2003, "Underground/Alternative", "pop")],
+         (2002, 2005, None, "zouk"), (2001, 2001, None, "zouk"), (2002, 2002, "Mainstream/Commercial", "zouk"),
+         (2000, 2003, "Underground/Alternative", "pop")],
         "s_lo int, s_hi int, s_cluster string, s_tag string")
     canon = {}
     for row_no, rid, tag, year, cluster, _, length in sorted(data, key=lambda r: (r[1], r[2], r[0])):
