@@ -59,3 +59,14 @@ def test_command_line_lists_and_runs_a_job(spark, small_dir, tmp_path, capsys):
     assert main(["yearly_overall", small_dir, out]) == 0
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == \
         sorted(tuple(r) for r in cleaning_jobs.yearly_overall(spark, small_dir).collect())
+
+
+def test_missing_inputs_fail_first_naming_every_one(spark, tmp_path):
+    from lengthwise.sources import read_tables
+    from lengthwise.sources.tables import MissingInputError
+    empty = str(tmp_path / "no_tables")
+    with pytest.raises(MissingInputError) as err:
+        read_tables(spark, empty, "search_pages", "tag_taxonomy")
+    assert "search_pages.parquet" in str(err.value) and "tag_taxonomy.parquet" in str(err.value)
+    with pytest.raises(MissingInputError, match="raw_tagged.parquet"):
+        cleaning_jobs.clean_and_publish(spark, empty)
