@@ -231,3 +231,17 @@ def test_raw_stream_batches_and_replays_give_the_batch_yearly_series(spark, smal
     want = rows(marts.yearly_overall(cleaning.unique_unit(raw)), "release_year")
     assert [r[:2] for r in got] == [r[:2] for r in want]
     assert all(abs(g[2] - w[2]) <= 1e-9 * w[2] and g[3] == w[3] for g, w in zip(got, want))
+
+
+def test_selection_answers_do_not_depend_on_shuffle_partitions(spark, small_dir):
+    from lengthwise.plans import selection_jobs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append((rows(selection_jobs.selection_summary(spark, small_dir), "selection_id"),
+                            rows(selection_jobs.era_box_stats(spark, small_dir), "selection_id", "era")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
