@@ -159,7 +159,7 @@ def test_two_level_quantiles_equal_brute_force(spark):
     specs = spark.createDataFrame(
         [(2000, 2006, None, None), (2001, 2001, "Mainstream/Commercial", None), (2000, 2005, None, "zouk"),
          (2002, 2005, None, "zouk"), (2001, 2001, None, "zouk"), (2002, 2002, "Mainstream/Commercial", "zouk"),
-         (2000, 2003, "Underground/Alternative", "pop")],
+         (2000, 2003, "Underground/Alternative", "pop"), (2005, 2002, None, None), (2005, 2002, None, "zouk")],
         "s_lo int, s_hi int, s_cluster string, s_tag string")
     canon = {}
     for row_no, rid, tag, year, cluster, _, length in sorted(data, key=lambda r: (r[1], r[2], r[0])):
