@@ -14,6 +14,9 @@ Layout:
 * ``plans``      – end-to-end jobs that read tables from a folder and return results.
 * ``streaming``  – incremental and Structured Streaming variants of the collection and
   cleaning jobs.
+
+``python -m lengthwise --list`` lists the jobs; ``python -m lengthwise JOB IN OUT`` runs
+one over a folder of tables and writes its result.
 """
 
 from lengthwise.config import StudyConfig, DEFAULT_CONFIG
