@@ -70,3 +70,16 @@ def test_missing_inputs_fail_first_naming_every_one(spark, tmp_path):
     assert "search_pages.parquet" in str(err.value) and "tag_taxonomy.parquet" in str(err.value)
     with pytest.raises(MissingInputError, match="raw_tagged.parquet"):
         cleaning_jobs.clean_and_publish(spark, empty)
+
+
+def test_first_copy_per_key_is_limited_before_the_shuffle(spark, small_dir):
+    # A key with many copies leaves each map task as one row: the plan has a group
+    # limit below the exchange that feeds the window.
+    plan = physical_plan(cleaning_jobs.tagged_unit(spark, small_dir))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_yearly_medians_are_pre_aggregated_by_length(spark, small_dir):
+    # The exact median reads a (year, length) histogram, not the rows of a year.
+    plan = physical_plan(cleaning_jobs.yearly_overall(spark, small_dir))
+    assert "percentile" in plan and "HashAggregate(keys=[release_year" in plan
