@@ -36,11 +36,10 @@ def available_jobs() -> dict:
 def summary(name: str, job) -> str:
     """First docstring line of the job, or of the operator of the same name it runs."""
     doc = inspect.getdoc(job)
-    for module in OPERATOR_MODULES:
-        if doc:
-            break
-        doc = inspect.getdoc(getattr(module, name, None)) if hasattr(module, name) else None
-    return (doc or "").split("\n")[0]
+    if not doc:
+        operators = [getattr(m, name) for m in OPERATOR_MODULES if hasattr(m, name)]
+        doc = next((inspect.getdoc(f) for f in operators if inspect.getdoc(f)), "")
+    return doc.split("\n")[0]
 
 
 def main(argv=None) -> int:
