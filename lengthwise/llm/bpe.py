@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -26,7 +27,7 @@ from lengthwise.llm.tables import read
 
 # How byte-level vocabularies split text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 300_000  # words a worker remembers before it starts afresh
+CACHED_WORDS = 400_000  # a worker remembers at least so many recent words, and at most twice as many
 
 
 def _byte_letters() -> list[str]:
@@ -47,7 +48,6 @@ class Vocabulary:
         self.to_letters = dict(enumerate(letters))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.by_letters = ids
-        self.length = {i: len(t) for t, i in ids.items()}
         self.rank: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
         for rank, (a, b) in enumerate(spec["model"]["merges"]):
@@ -98,37 +98,38 @@ class Vocabulary:
             else:
                 j += 1
 
-    def _shorter(self, letters: str, start: int, length: int) -> int | None:
-        """The longest token at ``start`` that is shorter than ``length``."""
-        for size in range(length - 1, 0, -1):
-            if (token := self.by_letters.get(letters[start:start + size])) is not None:
-                return token
-        return None
-
     def encode_word(self, word: str) -> list[int]:
         letters = word.encode().decode("latin-1").translate(self.to_letters)
-        if (whole := self.by_letters.get(letters)) is not None:
+        known, longest, end = self.by_letters, self.longest.iter_long, len(letters)
+        if (whole := known.get(letters)) is not None:
             return [whole]
         out: list[int] = []
-        dead: set[int] = set()  # ends that no compatible continuation reaches the word's end from
-        at, token = 0, next(self.longest.iter_long(letters))[1]
-        while at < len(letters):
-            while token is not None:
-                end = at + self.length[token]
-                if end not in dead and (not out or self.fits(out[-1], token)):
-                    break
-                token = self._shorter(letters, at, self.length[token])
-            if token is None:
-                dead.add(at)
-                last = out.pop()
-                at -= self.length[last]
-                token = self._shorter(letters, at, self.length[last])
-            else:
+        ends: list[int] = [0]
+        dead: set[int] = set()  # ends from which no compatible continuation reaches the word's end
+        at, last = 0, None
+        stop, token = next(longest(letters))
+        stop += 1
+        while True:
+            # None stands for a pair not judged yet.
+            if (last is None or (self.compatible.get((last, token)) or self.fits(last, token))) and stop not in dead:
                 out.append(token)
-                at = end
-                if at < len(letters):
-                    token = next(self.longest.iter_long(letters, at))[1]
-        return out
+                if stop == end:
+                    return out
+                ends.append(stop)
+                at, last = stop, token
+                stop, token = next(longest(letters, at))
+                stop += 1
+                continue
+            token = None
+            while token is None:
+                stop -= 1
+                if stop > at:
+                    token = known.get(letters[at:stop])
+                else:  # nothing fits here: take the last token back and try a shorter one
+                    dead.add(at)
+                    out.pop()
+                    stop = ends.pop()
+                    at, last = ends[-1], out[-1] if out else None
 
     def decode(self, ids: np.ndarray) -> bytes:
         starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
@@ -137,16 +138,20 @@ class Vocabulary:
 
 
 class _Words(dict):
-    """Encoded words, each as the bytes of its 32-bit ids."""
+    """Encoded words, each as the bytes of its 32-bit ids; words not met for long are forgotten."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        out = np.array(self.vocabulary.encode_word(word), np.int32).tobytes()
+        out = self.older.get(word)
+        if out is None:
+            out = array("i", self.vocabulary.encode_word(word)).tobytes()
         if len(word) < 100:
             if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = out
         return out
