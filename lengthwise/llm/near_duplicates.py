@@ -186,3 +186,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of ``documents`` on two-word shingles."""
     return near_duplicates(read(spark, folder, "documents"), shingle_words=2)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near-duplicates on five-word shingles, with its columns.
+
+    The one with the smallest doc_id stays. Rows that repeat its doc_id and text count as one;
+    documents without words or without doc_id all stay.
+    """
+    judged = stored(near_duplicates(docs), "near_duplicates").where("doc_id is not null")
+    by_id = judged.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
+    left = docs.join(by_id.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = by_id.where("kept and n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return left
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
