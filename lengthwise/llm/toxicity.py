@@ -135,13 +135,17 @@ class Automaton:
         return np.log1p(out)
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
 @dataclass
 class Model:
     automaton: Automaton
     weights: np.ndarray
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(features @ self.weights[1:] + self.weights[0])))
+        return _logistic(features @ self.weights[1:] + self.weights[0])
 
 
 def _stems(size: int) -> Column:
@@ -183,12 +187,17 @@ def _entries(docs: DataFrame) -> tuple[list[str], list[str]]:
 def _regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps, held near the weights that are assumed without data."""
     prior = np.array([-6.0, 14, 14, 14, 4, 4, 4])
-    strength = np.array([0.01, *[0.05] * 6])
+    strength = np.array([5.0, *[0.05] * 6])
     x, w = np.column_stack([np.ones(len(x)), x]), prior.copy()
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    loss = lambda w: np.logaddexp(0, x @ w).sum() - y @ (x @ w) + strength @ (w - prior) ** 2 / 2
+    for _ in range(40):
+        p = _logistic(x @ w)
         slope = x.T @ (p - y) + strength * (w - prior)
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(strength), slope)
+        move = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(strength), slope)
+        # Newton steps can overshoot where probabilities are near 0 or 1.
+        while np.abs(move).max() > 1e-6 and loss(w - move) > loss(w):
+            move /= 2
+        w -= move
     return w
 
 
