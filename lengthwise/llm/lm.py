@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthwise.llm import flat_text
-from lengthwise.llm.tables import read, stored
+from lengthwise.llm.tables import lowest_hashes, read, stored
 
 END, UNKNOWN = 0, 1        # ids of the end of a text and of all words outside the vocabulary
 END_HASH = np.uint64(1)    # the end's hash among the word counts
@@ -327,7 +327,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     order = np.argsort(hashes)
     listed = Listed(hashes[order], number[order], ids[order])
 
-    sample = train.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS).select("text").coalesce(1)
+    sample = lowest_hashes(train, TRAIN_DOCUMENTS, "doc_id").select("text")
     net = pickle.loads(sample.mapInArrow(_fitted(listed, shares), "network binary").first()[0])
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())

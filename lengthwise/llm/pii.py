@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthwise.llm import flat_text
-from lengthwise.llm.tables import free_name, read
+from lengthwise.llm.tables import free_name, lowest_hashes, read
 
 KINDS = ("email", "ip", "card", "phone")
 TRAIN_DOCUMENTS = 3_000  # texts with digits or @ that the field is fitted on, at most
@@ -267,8 +267,8 @@ def learn(docs: DataFrame) -> Field:
         texts = pa.chunked_array([b.column(0) for b in batches], pa.string()).combine_chunks()
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts))])], ["field"])
 
-    telling = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    sample = telling.orderBy(F.xxhash64("text"), "text").limit(TRAIN_DOCUMENTS).coalesce(1)
+    telling = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
+    sample = lowest_hashes(telling, TRAIN_DOCUMENTS, "doc_id").select("text")
     return pickle.loads(sample.mapInArrow(run, "field binary").first()[0])
 
 

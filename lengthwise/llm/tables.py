@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lengthwise.sources.workspace import work_path
 
@@ -30,3 +31,13 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def lowest_hashes(df: DataFrame, size: int, *keys: str) -> DataFrame:
+    """The ``size`` rows of ``df`` with the lowest hash of ``keys``, in one partition.
+
+    The limit is found on hashes alone, so that only about ``size`` whole rows are moved.
+    """
+    value = F.xxhash64(*keys)
+    last = df.select(value.alias("value")).orderBy("value").limit(size).agg(F.max("value")).first()[0]
+    return df.where(value <= F.lit(last)).orderBy(value, *keys).limit(size).coalesce(1)
