@@ -7,8 +7,8 @@ instead of 864. Two documents share a table exactly if they share a key in both
 collections, which at a similarity of 0.8 fails for about 1 pair in 2,700.
 
 Tables only suggest pairs. Documents with equal shingle sets are one node from the start,
-so copies cost nothing. In each table, nodes are first compared with the table's smallest
-node; then only tables whose nodes are still in different components go on, and compare
+so copies cost nothing. Each node is first compared with one
+hub, the smallest node of most of its tables; then only tables whose nodes are still in different components go on, and compare
 neighbours from those different components in changing orders of likeness. A group of
 thousands of near copies so costs a few comparisons for each member, never all pairs.
 """
@@ -109,24 +109,18 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b"))
 
 
-def _crossing(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs from tables that still hold several components: all of them in small tables,
-    in larger ones the neighbours in an order by three of the short keys."""
-    table = Window.partitionBy("key")
-    mixed = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low <> high").select("key", "n"))
-    left = members.join(mixed, "key")
-    small = left.where(F.col("n") <= SMALL_TABLE)
-    other = small.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
-    within = (small.join(other, "key").where("node < b and root <> root_b")
+def _crossing(members: DataFrame, keys: DataFrame, turn: int) -> DataFrame:
+    """Pairs of nodes from different components that share a table: all of them in small
+    tables, in larger ones the neighbours in an order by three of the short keys."""
+    other = members.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
+    within = (members.where(F.col("n") <= SMALL_TABLE).join(other, "key").where("node < b and root <> root_b")
               .select(F.col("node").alias("a"), "b", F.col("size").alias("size_a"), "size_b"))
-    order = table.orderBy(*[F.element_at("keys", (turn * 7 + i * 5) % (2 * KEYS) + 1) for i in range(3)], "node")
-    beside = F.lag(F.struct("node", "root", "size")).over(order)
-    across = (left.where(F.col("n") > SMALL_TABLE).withColumn("beside", beside)
-              .where("beside.root <> root")
-              .select(F.least("node", "beside.node").alias("a"), F.greatest("node", "beside.node").alias("b"),
-                      F.when(F.col("node") < F.col("beside.node"), F.col("size")).otherwise(F.col("beside.size")).alias("size_a"),
-                      F.when(F.col("node") < F.col("beside.node"), F.col("beside.size")).otherwise(F.col("size")).alias("size_b")))
+    order = [F.element_at("keys", (turn * 7 + i * 5) % (2 * KEYS) + 1) for i in range(3)]
+    likeness = keys.select("node", F.struct(*order).alias("likeness"))
+    here, beside = F.struct("node", "size"), F.lag(F.struct("node", "size", "root")).over(Window.partitionBy("key").orderBy("likeness", "node"))
+    across = (members.where(F.col("n") > SMALL_TABLE).join(likeness, "node").withColumn("beside", beside).where("beside.root <> root")
+              .select(F.array_sort(F.array(here, F.struct("beside.node", "beside.size"))).alias("pair"))
+              .selectExpr("pair[0].node a", "pair[1].node b", "pair[0].size size_a", "pair[1].size size_b"))
     return within.union(across)
 
 
@@ -150,7 +144,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pair_keys = F.flatten(F.transform(F.slice("keys", 1, KEYS), lambda x: F.transform(
         F.slice("keys", KEYS + 1, KEYS), lambda y: F.xxhash64(x, y))))
     tables = nodes.select("node", "size", F.explode(pair_keys).alias("key"))
-    hubs = (tables.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("high"), F.min_by("size", "node").alias("hub_size"))
+    hubs = (tables.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("high"), F.min_by("size", "node").alias("hub_size"), F.count("*").alias("n"))
             .where("hub <> high").drop("high"))
     members = stored(tables.join(hubs, "key"), "near_duplicates")
 
@@ -160,20 +154,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     found = texts.mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
     sets = stored(found.dropDuplicates(["node"]), "near_duplicates")
 
-    pairs = members.where("node <> hub").select(
-        F.col("hub").alias("a"), F.col("node").alias("b"), F.col("hub_size").alias("size_a"), F.col("size").alias("size_b"))
+    # The hub that a node shares most tables with is the one most like it.
+    met = members.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("shared"), F.first("size").alias("size"), F.first("hub_size").alias("hub_size"))
+    pairs = met.groupBy("node").agg(F.max(F.struct("shared", "hub", "hub_size", "size")).alias("best")).select(
+        F.col("best.hub").alias("a"), F.col("node").alias("b"), F.col("best.hub_size").alias("size_a"), F.col("best.size").alias("size_b"))
     links = stored(_confirm(pairs, sets, percent), "near_duplicates")
+    members, keys = members.select("key", "node", "size", "n"), nodes.select("node", "keys")
     turn, seen = 0, -1
-    keyed = members.select("key", "node", "size").join(nodes.select("node", "keys"), "node")
     while True:
         roots = stored(components(links), "near_duplicates")
         merged = roots.where("node <> root").count()
         if merged == seen:
             break
         seen = merged
-        placed = keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        more = stored(_confirm(_crossing(placed, turn), sets, percent), "near_duplicates")
-        links = links.union(more)
+        placed = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        # A table whose nodes are all in one component has nothing more to tell.
+        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
+        members = stored(placed.join(mixed, "key", "left_semi"), "near_duplicates")
+        links = links.union(stored(_confirm(_crossing(members, keys, turn), sets, percent), "near_duplicates"))
         turn += 1
 
     groups = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
