@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from lengthwise.functions.text import _col
 
 
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
 def parse_double(c) -> Column:
-    """Text as a double; outer white space ignored, unparseable text (``3:35``) null."""
-    return _col(c).try_cast("double")
+    """Text as a double; outer white space of any kind is ignored.
+
+    Only plain decimal numbers count. Other text (``3:35``) and forms that only some
+    parsers know (``215d``, ``0x1p3``, ``NaN``) give null.
+    """
+    text = F.regexp_replace(_col(c).cast("string"), _OUTER_SPACE, "")
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def parse_truncated_int(c) -> Column:
     """Text as a number truncated toward zero (``2014.7`` -> 2014); null when not numeric."""
-    return _col(c).try_cast("double").try_cast("int")
+    return parse_double(c).try_cast("int")
 
 
 def year_of_date(c) -> Column:

@@ -104,6 +104,24 @@ def yearly_by_tag(tagged: DataFrame) -> DataFrame:
     return agg.withColumn("total_n", F.sum("n").over(Window.partitionBy("genre_tag")))
 
 
+def summary_by_tag(tagged: DataFrame) -> DataFrame:
+    """Length summary of every tag, largest first: count, mean, quartiles and median."""
+    hist = length_histogram_by(tagged, ["genre_tag"])
+    quartiles = F.percentile("length_sec", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt"))
+    stats = hist.groupBy("genre_tag").agg(F.sum("cnt").alias("n"), (F.sum(F.col("length_sec") * F.col("cnt")) / F.sum("cnt")).alias("mean_len"),
+                                          quartiles.alias("_q"))
+    order = Window.orderBy(F.desc("n"), "genre_tag")  # one row per tag
+    return stats.select("genre_tag", "n", "mean_len", F.col("_q")[1].alias("median_len"), F.col("_q")[0].alias("p25_len"),
+                        F.col("_q")[2].alias("p75_len"), F.row_number().over(order).alias("position"))
+
+
+def year_cluster_share(tagged: DataFrame) -> DataFrame:
+    """Each cluster's rows in a release year, the year's rows, and the cluster's share of them."""
+    counts = tagged.groupBy("release_year", "genre_cluster").agg(F.count(F.lit(1)).alias("n"))
+    year = F.sum("n").over(Window.partitionBy("release_year"))
+    return counts.withColumn("year_n", year).withColumn("share", F.col("n") / F.col("year_n"))
+
+
 def era_median_change(summary: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Percent change of the median (and mean) from the first era to each era present."""
     first = Window.partitionBy()
@@ -247,6 +265,17 @@ YEARLY_BY_TAG_SQL = f"""
 SELECT *, sum(n) OVER (PARTITION BY genre_tag) AS total_n FROM (
   SELECT genre_tag, release_year, {_STATS_SQL} FROM ({TAGGED_UNIT_SQL}) t GROUP BY genre_tag, release_year) a
 """
+SUMMARY_BY_TAG_SQL = f"""
+SELECT genre_tag, count(*) AS n, avg(length_sec) AS mean_len, quantile_cont(length_sec, 0.5) AS median_len,
+  quantile_cont(length_sec, 0.25) AS p25_len, quantile_cont(length_sec, 0.75) AS p75_len,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, genre_tag) AS INTEGER) AS position
+FROM ({TAGGED_UNIT_SQL}) t GROUP BY genre_tag
+"""
+YEAR_CLUSTER_SHARE_SQL = f"""
+SELECT release_year, genre_cluster, count(*) AS n, CAST(sum(count(*)) OVER (PARTITION BY release_year) AS BIGINT) AS year_n,
+  count(*) / sum(count(*)) OVER (PARTITION BY release_year) AS share
+FROM ({TAGGED_UNIT_SQL}) t GROUP BY release_year, genre_cluster
+"""
 ERA_CLUSTER_SUMMARY_SQL = f"""
 SELECT era, genre_cluster, n, mean_len, median_len,
   100.0 * (median_len / max(CASE WHEN era = '{DEFAULT_CONFIG.first_era}' THEN median_len END)

@@ -58,9 +58,9 @@ def random_page_offsets(spark: SparkSession, base_dir: str, cfg: StudyConfig = D
 
 
 def take_pages(spark: SparkSession, base_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Hits on each tag's first pages, from the full ranked hit list."""
+    """Hits on each tag's first pages. Only those that the pages can hold are ranked and moved."""
     recordings, taxonomy = _catalog(spark, base_dir)
-    hits = sampling.catalog_tag_hits(recordings, taxonomy, cfg)
+    hits = sampling.top_hits(recordings, taxonomy, cfg.page_size * cfg.pages_per_tag, cfg)
     offsets = sampling.first_page_offsets(sampling.hit_counts(recordings, taxonomy, cfg),
                                           cfg.page_size, cfg.pages_per_tag)
     return (sampling.take_pages(hits, offsets, cfg.page_size)
@@ -68,7 +68,7 @@ def take_pages(spark: SparkSession, base_dir: str, cfg: StudyConfig = DEFAULT_CO
 
 
 def _write_sample(spark: SparkSession, raw: DataFrame, name: str, base_dir: str) -> DataFrame:
-    path = job_path(spark, name, base_dir, "raw_tagged")
+    path = job_path(spark, name, "raw_tagged")
     raw.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

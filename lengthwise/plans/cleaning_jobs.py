@@ -6,12 +6,16 @@ tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthwise.config import DEFAULT_CONFIG
-from lengthwise.operators import approx, cleaning, distributions, marts, profiling
-from lengthwise.sources import read_table, read_tables
+from lengthwise.operators import approx, cleaning, collection, distributions, marts, profiling
+from lengthwise.sources import read_table, read_tables, versions
+from lengthwise.sources.checkpoint import read_raw_checkpoint, write_raw_checkpoint
+from lengthwise.sources.pages import scan_hits
 from lengthwise.sources.workspace import job_path
 
 
@@ -82,6 +86,14 @@ def summary_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.summary_cluster(tagged_unit(spark, base_dir))
 
 
+def summary_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.summary_by_tag(tagged_unit(spark, base_dir))
+
+
+def year_cluster_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.year_cluster_share(tagged_unit(spark, base_dir))
+
+
 def yearly_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.yearly_by_tag(tagged_unit(spark, base_dir))
 
@@ -155,23 +167,28 @@ PUBLISHED_TABLES = ("tagged_unit", "unique_unit", "yearly_overall", "yearly_by_e
                     "summary_era", "summary_cluster")
 
 
-def publish(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Clean ``raw`` and write both units and five marts under ``out_dir``, overwriting.
+def write_study(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Clean ``raw`` and write both units and five marts as a new version under ``out_dir``.
 
     The tagged unit is written first and read back; the unique unit and every mart
     are computed from written tables, so each stage starts from stored data rather
-    than from the whole lineage. Returns (table_name, n_rows) of the tables read
-    back. Before returning, the six mart consistency checks run over the written
-    tables and a failure stops the release with :class:`marts.MartCheckError`.
-    The overall summary is only computed on demand, never written.
+    than from the whole lineage. The six mart consistency checks then run over the
+    written tables. Only if all pass does the version become current; a failure
+    raises :class:`marts.MartCheckError` and leaves the tables before it in place.
+    A raw table whose keys are unique needs no ``row_no``, and then the units have none.
     """
+    folder = versions.next_version_path(spark, out_dir)
+    numbered = "row_no" in raw.columns
+    if not numbered:
+        raw = raw.withColumn("row_no", F.lit(None).cast("long"))
+
     def write(df: DataFrame, name: str) -> DataFrame:
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        (df if numbered else df.drop("row_no")).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
     tagged = write(cleaning.tagged_unit(raw), "tagged_unit")
-    unique = write(cleaning.unique_from_tagged(tagged), "unique_unit")
+    ordered = tagged if numbered else tagged.withColumn("row_no", F.lit(None).cast("long"))
+    unique = write(cleaning.unique_from_tagged(ordered), "unique_unit")
     written = {
         "tagged_unit": tagged,
         "unique_unit": unique,
@@ -184,15 +201,53 @@ def publish(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     marts.assert_marts_consistent(marts.mart_consistency_checks(
         tagged, unique, written["yearly_overall"], written["yearly_by_era"], written["yearly_by_cluster"],
         written["summary_era"], written["summary_cluster"]))
+    versions.complete(spark, folder)
+    return written
+
+
+def published(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The current tables under ``out_dir``, by name."""
+    version = versions.latest_version(spark, out_dir)
+    if version is None:
+        raise FileNotFoundError(f"nothing is published under {out_dir}")
+    return {name: spark.read.parquet(f"{versions.version_path(out_dir, version)}/{name}") for name in PUBLISHED_TABLES}
+
+
+def publish(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write the study (see :func:`write_study`); returns (table_name, n_rows) of its tables."""
+    written = write_study(spark, raw, out_dir)
     counts = [written[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
               for name in PUBLISHED_TABLES]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
+
 
+def clean_and_publish(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole cleaning job over ``raw_tagged``; fails first if any input is missing.
 
-def clean_and_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole cleaning job over ``raw_tagged``; fails first if any input is missing."""
+    Without ``out_dir``, the tables go to a new folder under the checkpoint folder.
+    """
     (raw,) = read_tables(spark, base_dir, "raw_tagged")
-    return publish(spark, raw, job_path(spark, "clean_and_publish", base_dir))
+    return publish(spark, raw, out_dir or job_path(spark, "clean_and_publish"))
+
+
+def study_from_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed search pages to the published study; returns the rows of all five aggregates.
+
+    The collected table is saved as a headed CSV checkpoint under ``out_dir``, cleaned from
+    there, and published beside it. Without ``out_dir``, everything goes to a new folder
+    under the checkpoint folder.
+    """
+    pages, taxonomy = read_tables(spark, base_dir, "search_pages", "tag_taxonomy")
+    out_dir = out_dir or job_path(spark, "study_from_pages")
+    checkpoint = versions.next_version_path(spark, f"{out_dir}/raw_tagged_csv")
+    write_raw_checkpoint(collection.collect_raw(scan_hits(pages), taxonomy), checkpoint)
+    raw = read_raw_checkpoint(spark, checkpoint)
+    written = write_study(spark, raw.select([F.col(c).cast("string").alias(c) for c in raw.columns]), f"{out_dir}/study")
+    keys = {
+        "yearly_overall": ("release_year", None), "yearly_by_era": ("release_year", "era"),
+        "yearly_by_cluster": ("release_year", "genre_cluster"), "summary_era": (None, "era"), "summary_cluster": (None, "genre_cluster"),
+    }
+    text = lambda c: F.lit("All") if c is None else F.col(c).cast("string")
+    return reduce(DataFrame.unionByName, [
+        written[name].select(F.lit(name).alias("table_name"), text(period).alias("period"), text(series).alias("series"),
+                             "n", "mean_len", "median_len") for name, (period, series) in keys.items()])

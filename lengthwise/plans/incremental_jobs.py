@@ -34,4 +34,4 @@ def upsert_in_batches(spark: SparkSession, pages: DataFrame, taxonomy: DataFrame
 def incremental_raw_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw collected table built by daily upserts of the landed pages."""
     pages, taxonomy = read_tables(spark, base_dir, "search_pages", "tag_taxonomy")
-    return upsert_in_batches(spark, pages, taxonomy, job_path(spark, "incremental_raw_upsert", base_dir))
+    return upsert_in_batches(spark, pages, taxonomy, job_path(spark, "incremental_raw_upsert"))

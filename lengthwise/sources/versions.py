@@ -59,3 +59,17 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> DataFrame:
     path = version_path(table_dir, version)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def next_version_path(spark: SparkSession, table_dir: str) -> str:
+    """A folder for the next version, above every version begun so far."""
+    fs, jpath, _ = _fs_and_path(spark, table_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    begun = [int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit()]
+    return version_path(table_dir, max(begun, default=-1) + 1)
+
+
+def complete(spark: SparkSession, path: str) -> None:
+    """Mark a version folder that holds several tables as complete; readers then see it."""
+    fs, jpath, jvm = _fs_and_path(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"), True).close()

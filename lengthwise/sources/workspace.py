@@ -6,8 +6,8 @@ reach. Only a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +32,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "lengthwise", *parts])
 
 
-def job_path(spark: SparkSession, job: str, base_dir: str, *parts: str) -> str:
-    """A job's output folder for one input folder: reruns over the same input reuse it,
-    and runs over different inputs never overwrite each other."""
-    return work_path(spark, job, hashlib.sha1(base_dir.encode()).hexdigest()[:12], *parts)
+def job_path(spark: SparkSession, job: str, *parts: str) -> str:
+    """A new output folder for one run of a job, so that no run touches an earlier one's result."""
+    return work_path(spark, job, uuid.uuid4().hex, *parts)
