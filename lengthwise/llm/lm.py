@@ -328,7 +328,8 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     listed = Listed(hashes[order], number[order], ids[order])
 
     sample = lowest_hashes(train, TRAIN_DOCUMENTS, "doc_id").select("text")
-    net = pickle.loads(sample.mapInArrow(_fitted(listed, shares), "network binary").first()[0])
+    fitted = sample.mapInArrow(_fitted(listed, shares), "network binary").first()
+    net = pickle.loads(fitted[0]) if fitted else Network.start(shares)
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     scored = stored(numbered.select(F.struct("row", "doc_id", "held_out").alias("row"), "text").mapInArrow(
@@ -337,7 +338,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     # Words outside the list are looked up by a join; those that no training text has add nothing.
     others = (scored.select(F.col("row.row").alias("row"), F.inline("others").alias("word", "times")).join(counts, "word")
               .groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
-    outside = math.log10(shares[UNKNOWN] + n_words - int(known.sum()) + 1)
+    outside = math.log10(shares[UNKNOWN] + n_words - int((number[known] > 0).sum()) + 1)
     more = F.coalesce("more", F.lit(0.0))
     return scored.withColumn("id", F.col("row.row")).join(others.withColumnRenamed("row", "id"), "id", "left").select(
         "row.doc_id", "row.held_out", "n_tokens",

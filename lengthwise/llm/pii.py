@@ -269,7 +269,8 @@ def learn(docs: DataFrame) -> Field:
 
     telling = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
     sample = lowest_hashes(telling, TRAIN_DOCUMENTS, "doc_id").select("text")
-    return pickle.loads(sample.mapInArrow(run, "field binary").first()[0])
+    fitted = sample.mapInArrow(run, "field binary").first()
+    return pickle.loads(fitted[0]) if fitted else fit(pa.array([], pa.string()))
 
 
 def personal_data(field: Field, text: str = "text") -> Column:

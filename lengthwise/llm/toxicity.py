@@ -156,13 +156,13 @@ def _stems(size: int) -> Column:
 def _entries(docs: DataFrame) -> tuple[list[str], list[str]]:
     """Lexicon words and stems from ``docs`` (id, text, toxic).
 
-    Texts with the same longest word count once, so that copies of one toxic text don't make
+    Texts with the same three longest words count once, so that copies of one toxic text don't make
     all its words look toxic. Among entries that begin alike, each must explain documents that
     no better one does.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     stems = [_stems(n) for n in STEMS]
-    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w)))
+    longest = F.slice(F.sort_array(F.transform("words", lambda w: F.struct(F.length(w), w)), asc=False), 1, 3)
     single = docs.withColumn("words", F.filter(words, lambda w: F.length(w) > 2)).withColumn("longest", longest).dropDuplicates(["longest", "toxic"])
     terms = single.select(
         "id", "toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
