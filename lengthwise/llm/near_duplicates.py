@@ -98,29 +98,43 @@ def _sets(size: int):
     return run
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets are at least ``percent`` per cent alike."""
+    sized = lambda side: nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     # A pair whose sizes differ too much is dropped before any set is moved.
-    near = pairs.where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+    near = pairs.distinct().join(sized("a"), "a").join(sized("b"), "b").where(
+        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
     shared = F.size(F.array_intersect("x", "y"))
-    return (near.select("a", "b").distinct().join(left, "a").join(right, "b")
+    return (near.select("a", "b").join(left, "a").join(right, "b")
             .where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b"))
 
 
+def _tables(nodes: DataFrame) -> DataFrame:
+    """The tables (key) that each node may share with another, from pairs of its short keys.
+
+    A short key that no other node has can't be part of a shared table, so it is left out
+    before the pairs are formed.
+    """
+    short = nodes.select("node", F.posexplode("keys").alias("place", "short"))
+    shared = short.groupBy("short").agg(F.count("*").alias("n")).where("n > 1").select("short")
+    sides = short.join(shared, "short", "left_semi").groupBy("node").agg(
+        F.collect_list(F.when(F.col("place") < KEYS, F.col("short"))).alias("x"), F.collect_list(F.when(F.col("place") >= KEYS, F.col("short"))).alias("y"))
+    return sides.select("node", "y", F.explode("x").alias("x")).select("node", "x", F.explode("y").alias("y")).select("node", F.xxhash64("x", "y").alias("key"))
+
+
 def _crossing(members: DataFrame, keys: DataFrame, turn: int) -> DataFrame:
     """Pairs of nodes from different components that share a table: all of them in small
     tables, in larger ones the neighbours in an order by three of the short keys."""
-    other = members.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
+    other = members.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
     within = (members.where(F.col("n") <= SMALL_TABLE).join(other, "key").where("node < b and root <> root_b")
-              .select(F.col("node").alias("a"), "b", F.col("size").alias("size_a"), "size_b"))
+              .select(F.col("node").alias("a"), "b"))
     order = [F.element_at("keys", (turn * 7 + i * 5) % (2 * KEYS) + 1) for i in range(3)]
     likeness = keys.select("node", F.struct(*order).alias("likeness"))
-    here, beside = F.struct("node", "size"), F.lag(F.struct("node", "size", "root")).over(Window.partitionBy("key").orderBy("likeness", "node"))
+    beside = F.lag(F.struct("node", "root")).over(Window.partitionBy("key").orderBy("likeness", "node"))
     across = (members.where(F.col("n") > SMALL_TABLE).join(likeness, "node").withColumn("beside", beside).where("beside.root <> root")
-              .select(F.array_sort(F.array(here, F.struct("beside.node", "beside.size"))).alias("pair"))
-              .selectExpr("pair[0].node a", "pair[1].node b", "pair[0].size size_a", "pair[1].size size_b"))
+              .select(F.least("node", "beside.node").alias("a"), F.greatest("node", "beside.node").alias("b")))
     return within.union(across)
 
 
@@ -141,10 +155,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                   "near_duplicates")
     nodes = (rows.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"), F.first("keys").alias("keys")))
-    pair_keys = F.flatten(F.transform(F.slice("keys", 1, KEYS), lambda x: F.transform(
-        F.slice("keys", KEYS + 1, KEYS), lambda y: F.xxhash64(x, y))))
-    tables = nodes.select("node", "size", F.explode(pair_keys).alias("key"))
-    hubs = (tables.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("high"), F.min_by("size", "node").alias("hub_size"), F.count("*").alias("n"))
+    nodes = stored(nodes, "near_duplicates")
+    tables = stored(_tables(nodes), "near_duplicates")
+    hubs = (tables.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("high"), F.count("*").alias("n"))
             .where("hub <> high").drop("high"))
     members = stored(tables.join(hubs, "key"), "near_duplicates")
 
@@ -155,11 +168,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = stored(found.dropDuplicates(["node"]), "near_duplicates")
 
     # The hub that a node shares most tables with is the one most like it.
-    met = members.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("shared"), F.first("size").alias("size"), F.first("hub_size").alias("hub_size"))
-    pairs = met.groupBy("node").agg(F.max(F.struct("shared", "hub", "hub_size", "size")).alias("best")).select(
-        F.col("best.hub").alias("a"), F.col("node").alias("b"), F.col("best.hub_size").alias("size_a"), F.col("best.size").alias("size_b"))
-    links = stored(_confirm(pairs, sets, percent), "near_duplicates")
-    members, keys = members.select("key", "node", "size", "n"), nodes.select("node", "keys")
+    met = members.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("shared"))
+    pairs = met.groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("best")).select(F.col("best.hub").alias("a"), F.col("node").alias("b"))
+    links = stored(_confirm(pairs, nodes, sets, percent), "near_duplicates")
+    members, keys = members.select("key", "node", "n"), nodes.select("node", "keys")
     turn, seen = 0, -1
     while True:
         roots = stored(components(links), "near_duplicates")
@@ -171,7 +183,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         # A table whose nodes are all in one component has nothing more to tell.
         mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
         members = stored(placed.join(mixed, "key", "left_semi"), "near_duplicates")
-        links = links.union(stored(_confirm(_crossing(members, keys, turn), sets, percent), "near_duplicates"))
+        links = links.union(stored(_confirm(_crossing(members, keys, turn), nodes, sets, percent), "near_duplicates"))
         turn += 1
 
     groups = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
