@@ -22,30 +22,28 @@ def _normalised(text: Column) -> Column:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Add the lines of each message as structs of quote level and text, and its own text."""
+    """Replace each message's text by its own ``content`` and the ``passages`` in it.
+
+    Passages are the distinct lines and paragraphs, as structs of quote level and hash. A
+    paragraph is a run of lines on one quote level without a blank line. Its lines are joined
+    before hashing, so that it is still found after it was wrapped anew.
+    """
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", "")).alias("level"),
+        F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", "")).alias("level"),
         F.regexp_replace(line, _MARKS, "").alias("text")))
-    split = messages.withColumn("lines", lines)
     own = F.filter("lines", lambda line, i: (line["level"] == 0) & ~(
-        line["text"].rlike(_INTRODUCTION) & (F.coalesce(F.get("lines", i + 1)["level"], F.lit(0)) > 0)))
-    return split.withColumn("content", F.trim(F.array_join(F.transform(own, lambda line: line["text"]), "\n"), F.lit(" \t\r\n")))
-
-
-def _passages(parsed: DataFrame) -> DataFrame:
-    """One row for each distinct line and paragraph of a message: key, conv_id, turn, level, hash.
-
-    A paragraph is a run of lines on one quote level without a blank line. Its lines are
-    joined before hashing, so that it is still found after it was wrapped anew.
-    """
+        (F.coalesce(F.get("lines", i + 1)["level"], F.lit(0)) > 0) & line["text"].rlike(_INTRODUCTION)))
     first = lambda line, i: (line["text"] != "") & F.coalesce(
         (F.get("lines", i - 1)["level"] != line["level"]) | (F.trim(F.get("lines", i - 1)["text"]) == ""), F.lit(True))
-    marked = parsed.withColumn("starts", F.filter(F.transform("lines", lambda line, i: F.when(first(line, i), i)), lambda i: i.isNotNull()))
+    starts = F.filter(F.transform("lines", lambda line, i: F.when(first(line, i), i)), lambda i: i.isNotNull())
     paragraphs = F.transform("starts", lambda at, k: F.struct(F.get("lines", at)["level"].alias("level"), F.array_join(F.transform(
         F.slice("lines", at + 1, F.coalesce(F.get("starts", k + 1), F.size("lines")) - at), lambda line: line["text"]), " ").alias("text")))
-    rows = marked.select("key", "conv_id", "turn", F.explode(F.concat("lines", paragraphs)).alias("passage"))
-    text = _normalised(F.col("passage.text"))
-    return rows.where(text != "").select("key", "conv_id", "turn", F.col("passage.level").alias("level"), F.xxhash64(text).alias("hash")).distinct()
+    normal = F.transform(F.concat("lines", paragraphs), lambda p: F.struct(p["level"].alias("level"), _normalised(p["text"]).alias("text")))
+    hashed = F.transform(F.filter(normal, lambda p: p["text"] != ""), lambda p: F.struct(
+        p["level"].alias("level"), F.xxhash64(p["text"]).alias("hash")))
+    content = F.trim(F.array_join(F.transform(own, lambda line: line["text"]), "\n"), F.lit(" \t\r\n"))
+    return (messages.withColumn("lines", lines).withColumn("starts", starts)
+            .withColumns({"content": content, "passages": F.array_distinct(hashed)}).drop("text", "lines", "starts"))
 
 
 def _roots(replies: DataFrame) -> DataFrame:
@@ -79,16 +77,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """
     rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").withColumn(
         "key", F.xxhash64("conv_id", "turn", "text"))
-    parsed = stored(_parsed(rows).drop("text"), "quotations")
-    known = parsed.where("conv_id is not null and turn is not null").dropDuplicates(["key"])
+    parsed = stored(_parsed(rows), "quotations")
+    passages = parsed.where("conv_id is not null and turn is not null").select("key", "conv_id", "turn", F.inline("passages"))
     # Passages of one text meet in a window instead of a join, so frequent ones don't multiply.
+    # Dealt out by the window's keys, repeated rows are dropped without a shuffle of their own.
     earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    traced = _passages(known).withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)).where("level > 0")
+    traced = (passages.repartition("conv_id", "hash").distinct()
+              .withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)).where("level > 0"))
     links = stored(traced.groupBy("key", "conv_id", "turn").agg(
         F.count("*").alias("n_quoted"), F.count("source").alias("n_linked"),
         F.max(F.when(F.col("source").isNotNull(), F.struct(-F.col("level"), "source")))["source"].alias("parent_turn")), "quotations")
     replies = links.where("parent_turn is not null").groupBy("conv_id", "turn").agg(F.max("parent_turn").alias("parent"))
-    linked = parsed.drop("lines").join(links.drop("conv_id", "turn"), "key", "left").join(_roots(replies), ["conv_id", "turn"], "left")
+    # Threads are joined to the links first, so that the messages' texts are moved once.
+    placed = links.join(_roots(replies), ["conv_id", "turn"], "left").drop("conv_id", "turn")
+    linked = parsed.drop("passages").join(placed, "key", "left")
     return linked.select(
         "conv_id", "turn", "role", "content", "parent_turn", F.coalesce("root", "turn").alias("root_turn"), F.coalesce("depth", F.lit(0)).alias("depth"),
         F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"), F.coalesce("n_linked", F.lit(0)).alias("n_linked"))
