@@ -1,12 +1,12 @@
 """Structured Streaming over raw collected rows: the tagged unit and the yearly series.
 
-Raw rows arrive in collection order (``row_no``). Each micro-batch is cleaned and
-filtered as in :func:`lengthwise.operators.cleaning.tagged_unit`, reduced to its
-first valid copy per (recording_id, genre_tag), and anti-joined with the keys
-already stored, so a later copy of a stored key is discarded. New rows are
-written as the batch's own version of the tagged table; the table is the union of
-all complete versions. A batch replayed after a restart rewrites its own version
-and only compares against earlier ones, so replays change nothing.
+Raw rows carry their collection order (``row_no``) but may arrive in any order. Each
+micro-batch is cleaned and filtered as in
+:func:`lengthwise.operators.cleaning.tagged_unit` and reduced to its first valid copy
+per (recording_id, genre_tag). Copies that come after a stored one in collection order
+are discarded; the rest is appended as the batch's own version. Readers take the first
+copy per key over all complete versions. A batch replayed after a restart rewrites its
+own version and only compares against earlier ones, so replays change nothing.
 
 The yearly series is kept as a (release_year, length, count) histogram of the
 recordings' canonical rows (a recording's row with its smallest tag). A batch only
@@ -52,27 +52,39 @@ def histogram_dir(out_dir: str) -> str:
     return f"{out_dir}/canonical_histogram"
 
 
-def stored_tagged(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
-    """Union of the complete tagged versions (only those below ``below`` when given)."""
+def stored_copies(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
+    """Union of the complete tagged versions (only those below ``below`` when given).
+
+    A key has several copies if a later batch brought one that was collected earlier.
+    """
     done = [v for v in versions.complete_versions(spark, tagged_dir(out_dir)) if below is None or v < below]
     if not done:
         return None
     return spark.read.parquet(*[versions.version_path(tagged_dir(out_dir), v) for v in done])
 
 
+def stored_tagged(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The tagged unit of all rows processed so far."""
+    copies = stored_copies(spark, out_dir)
+    return None if copies is None else first_per_key(copies, KEY, ["row_no"])
+
+
 def process_raw_batch(batch: DataFrame, batch_id: int, out_dir: str, with_yearly: bool = False,
                       cfg: StudyConfig = DEFAULT_CONFIG) -> None:
     """Clean one micro-batch of raw rows, append its new keys, and refresh the yearly series."""
     spark = batch.sparkSession
     fresh = first_per_key(cleaning.valid_rows(batch, cfg), KEY, ["row_no"])
-    seen = stored_tagged(spark, out_dir, below=batch_id)
+    seen = stored_copies(spark, out_dir, below=batch_id)
     if seen is None:
         new = fresh
     else:
         # Stored keys are filtered by the batch's keys first (a probe of the small
         # side), so the stored table is scanned but never shuffled.
-        stored_keys = seen.select(*KEY).join(fresh.select(*KEY), on=KEY, how="left_semi")
-        new = fresh.join(stored_keys, on=KEY, how="left_anti")
+        stored_keys = (seen.select(*KEY, "row_no").join(fresh.select(*KEY), on=KEY, how="left_semi")
+                       .groupBy(*KEY).agg(F.min("row_no").alias("_stored_no")))
+        new = (fresh.join(stored_keys, on=KEY, how="left")
+               .where(F.col("_stored_no").isNull() | (F.col("row_no") < F.col("_stored_no")))
+               .select(*fresh.columns))
     new = versions.write_version(new, tagged_dir(out_dir), batch_id)
     if with_yearly:
         hist = versions.write_version(updated_histogram(spark, out_dir, new, seen, batch_id),

@@ -233,6 +233,22 @@ def test_raw_stream_batches_and_replays_give_the_batch_yearly_series(spark, smal
     assert all(abs(g[2] - w[2]) <= 1e-9 * w[2] and g[3] == w[3] for g, w in zip(got, want))
 
 
+def test_raw_stream_keeps_the_first_copy_whatever_the_arrival_order(spark, small_dir, tmp_path):
+    from lengthwise.streaming import raw_stream
+    (raw,) = read_tables(spark, small_dir, "raw_tagged")
+    # Every row comes twice, the later copy under another title and length, so that keeping it would show.
+    last = raw.agg(F.max("row_no")).first()[0] + 1
+    later = raw.withColumns({"row_no": F.col("row_no") + last, "title": F.lit("later copy"), "length_ms": F.lit("60000"), "length_sec": F.lit("60")})
+    out = str(tmp_path / "stream")
+    for k, batch in enumerate([later, raw.where("row_no % 2 = 1"), raw.where("row_no % 2 = 0")]):
+        raw_stream.process_raw_batch(batch, k, out, with_yearly=True)
+    both = raw.unionByName(later)
+    assert rows(raw_stream.stored_tagged(spark, out), "recording_id", "genre_tag") == rows(cleaning.tagged_unit(both), "recording_id", "genre_tag")
+    got = rows(raw_stream.current_yearly(spark, out), "release_year")
+    want = rows(marts.yearly_overall(cleaning.unique_unit(both)), "release_year")
+    assert [(r[0], r[1], r[3]) for r in got] == [(r[0], r[1], r[3]) for r in want]
+
+
 def test_selection_answers_do_not_depend_on_shuffle_partitions(spark, small_dir):
     from lengthwise.plans import selection_jobs
     before = spark.conf.get("spark.sql.shuffle.partitions")
