@@ -11,6 +11,10 @@ so copies cost nothing. Each node is first compared with one
 hub, the smallest node of most of its tables; then only tables whose nodes are still in different components go on, and compare
 neighbours from those different components in changing orders of likeness. A group of
 thousands of near copies so costs a few comparisons for each member, never all pairs.
+
+Neighbours alone would miss links inside large families whose members are just not alike
+enough, such as pages from one template. Nodes of large tables that stay mixed are therefore
+joined exactly in the end: any two that are alike share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from lengthwise.llm.tables import read, stored
 KEYS = 12        # short keys in each of the two collections
 DEPTH = 3        # minhashes in a short key
 SMALL_TABLE = 12  # nodes of a table that are all compared with each other
+BLOCK = 1_000    # nodes with one shingle that a task compares with as many others
 _SEED = 20_231
 
 
@@ -138,6 +143,51 @@ def _crossing(members: DataFrame, keys: DataFrame, turn: int) -> DataFrame:
     return within.union(across)
 
 
+def _rarest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each node (node, root), as many as a node alike may lack and one more.
+
+    A shingle that only one component has can't link two of them, so it ranks first and is left
+    out. ``short`` marks the fewer shingles that do for partners of at least the node's own size;
+    ``main`` is the component that has the shingle most often.
+    """
+    held = members.join(sets, "node").select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    spread = (held.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
+              .agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots")).where("roots > 1"))
+    ranked = (held.join(spread, "shingle").groupBy("node", "root", "size")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "shingle", F.col("most.root").alias("main")))).alias("common")))
+    least = lambda part, whole: F.expr(f"size - (size * {part} + {whole - 1}) div {whole} + 1")
+    return (ranked.withColumn("before", F.col("size") - F.size("common")).withColumn("wanted", least(percent, 100) - F.col("before")).where("wanted > 0")
+            .select("node", "root", "size", "before", F.posexplode(F.slice("common", F.lit(1), F.col("wanted").cast("int"))).alias("place", "c"))
+            .select("node", "root", "size", "c.shingle", "c.main", (F.col("size") - F.col("before") - F.col("place")).alias("rest"),
+                    (F.col("before") + F.col("place") < least(2 * percent, 100 + percent)).alias("short")))
+
+
+def _across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes from different components that may be ``percent`` per cent alike.
+
+    Of two such nodes, the smaller has a shingle marked ``short`` that is also among the other's
+    rarest. A frequent shingle's nodes are dealt into blocks, and each pair of blocks is a join
+    key of its own. Nodes of the shingle's main component only meet nodes of others.
+    """
+    rare = stored(_rarest(members, sets, percent), "near_duplicates")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    sizes = (rare.groupBy("shingle").agg(F.count_if("short").alias("few"), F.count("*").alias("many")).where("few > 0 and many > 1")
+             .select("shingle", blocks("few").alias("few"), blocks("many").alias("many")))
+    rare = rare.join(sizes, "shingle").withColumn("is_main", F.col("root") == F.col("main"))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = rare.where("short").select("shingle", "is_main", own("few").alias("i"), every("many").alias("j"), F.col("node").alias("a"),
+                                      F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"))
+    meets = F.when(F.col("is_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    right = (rare.withColumn("meets", F.explode(meets))
+             .select("shingle", F.col("meets").alias("is_main"), every("few").alias("i"), own("many").alias("j"), F.col("node").alias("b"),
+                     F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b")))
+    # From the first shared shingle on, both must have as many shingles left as they need to share.
+    enough = (F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent)
+    return (left.join(right, ["shingle", "is_main", "i", "j"]).where("root_a <> root_b and size_a <= size_b").where(enough)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` per cent or more.
 
@@ -186,6 +236,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         links = links.union(stored(_confirm(_crossing(members, keys, turn), nodes, sets, percent), "near_duplicates"))
         turn += 1
 
+    mixed = stored(members.where(F.col("n") > SMALL_TABLE).select("node", "root").distinct(), "near_duplicates")
+    if not mixed.isEmpty():
+        found = stored(_confirm(_across(mixed, sets, percent), nodes, sets, percent), "near_duplicates")
+        if not found.isEmpty():
+            roots = stored(components(links.union(found)), "near_duplicates")
+
     groups = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = groups.join(groups.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("node", "component_id")
     return (rows.drop("keys").join(named, "node", "left")

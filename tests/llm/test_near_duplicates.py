@@ -48,6 +48,22 @@ def test_components_match_all_pairs(spark, size):
     assert got == _expected(rows, size)
 
 
+@pytest.mark.parametrize("block", [1_000, 50])
+def test_pairs_within_a_template_family(spark, monkeypatch, block):
+    """Made-up pages of one template are 78 % alike, and planted pairs among them 81 %."""
+    monkeypatch.setattr("lengthwise.llm.near_duplicates.BLOCK", block)
+    template = [f"t{k}" for k in range(400)]
+    own = lambda page, n: [f"p{page}x{k}" for k in range(n)]
+    texts = [" ".join(template + own(page, 56)) for page in range(300)]
+    for pair in range(40):
+        shared = [f"s{pair}x{k}" for k in range(8)]
+        texts += [" ".join(template + shared + own(f"{pair}{side}", 48)) for side in "ab"]
+    rows = list(enumerate(texts))
+    random.Random(4).shuffle(rows)
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1).collect()}
+    assert got == {k: k - (k >= 300 and k % 2) for k in range(380)}
+
+
 def test_odd_rows(odd, odd_rows, empty):
     rows = near_duplicates(odd).collect()
     assert len(rows) == len(odd_rows)
