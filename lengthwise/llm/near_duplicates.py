@@ -60,7 +60,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _signatures(size: int):
-    """Arrow batches of (doc_id, text) to set size, a hash of the set, and its short keys."""
+    """Arrow batches of (doc_id, text, text's hash) to set size, a hash of the set, and its short keys."""
     rng = np.random.default_rng(_SEED)
     factors = rng.integers(0, 1 << 63, (2 * KEYS, DEPTH), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -87,8 +87,8 @@ def _signatures(size: int):
             counts, digests, keys = (np.concatenate(x) for x in zip(*parts))
             lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, 2 * KEYS, dtype=np.int32), pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts.astype(np.int64)), pa.array(digests), lists],
-                ["doc_id", "n_shingles", "node", "keys"])
+                [batch.column(0), batch.column(2), pa.array(counts.astype(np.int64)), pa.array(digests), lists],
+                ["doc_id", "text_hash", "n_shingles", "node", "keys"])
     return run
 
 
@@ -201,7 +201,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     lack one; such rows are not kept if a named document is among them.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(source.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, node long, keys array<long>"),
+    source = source.withColumn("text_hash", F.xxhash64("text"))
+    rows = stored(source.mapInArrow(_signatures(shingle_words), "doc_id long, text_hash long, n_shingles long, node long, keys array<long>"),
                   "near_duplicates")
     nodes = (rows.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"), F.first("keys").alias("keys")))
@@ -212,8 +213,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = stored(tables.join(hubs, "key"), "near_duplicates")
 
     near = members.select("node").distinct()
-    wanted = rows.join(near, "node", "left_semi").groupBy("node").agg(F.first("doc_id", ignorenulls=True).alias("doc_id"))
-    texts = source.join(wanted, "doc_id").select("node", "text")
+    # An id alone doesn't name a text: it may be missing, or stand for several texts.
+    wanted = (rows.join(near, "node", "left_semi").groupBy("node").agg(F.max(F.struct("doc_id", "text_hash")).alias("row"))
+              .select("node", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash")))
+    texts = source.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select("node", "text")
     found = texts.mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
     sets = stored(found.dropDuplicates(["node"]), "near_duplicates")
 
@@ -244,7 +247,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     groups = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = groups.join(groups.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("node", "component_id")
-    return (rows.drop("keys").join(named, "node", "left")
+    return (rows.drop("keys", "text_hash").join(named, "node", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

@@ -64,6 +64,17 @@ def test_pairs_within_a_template_family(spark, monkeypatch, block):
     assert got == {k: k - (k >= 300 and k % 2) for k in range(380)}
 
 
+def test_texts_with_missing_or_shared_ids(spark):
+    """Made-up near copies whose rows lack an id, or share one with another text."""
+    words = [f"w{k}" for k in range(200)]
+    near = lambda k: " ".join([*words, f"x{k}"])
+    rows = [(None, near(0)), (None, near(1)), (7, near(2)), (7, "another text altogether"), (3, near(3)), (9, " ".join(words[:20]))]
+    got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1).collect()}
+    assert got == {(None, 201, 3), (7, 201, 3), (7, 3, 7), (3, 201, 3), (9, 20, 9)}
+    lone = near_duplicates(spark.createDataFrame([(None, near(0)), (None, near(1)), (5, near(2) + " y" * 3)], "doc_id long, text string"), 1)
+    assert {r.component_id for r in lone.collect()} == {5}
+
+
 def test_odd_rows(odd, odd_rows, empty):
     rows = near_duplicates(odd).collect()
     assert len(rows) == len(odd_rows)
