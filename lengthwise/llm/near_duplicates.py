@@ -33,6 +33,7 @@ from lengthwise.llm.tables import read, stored
 KEYS = 12        # short keys in each of the two collections
 DEPTH = 3        # minhashes in a short key
 SMALL_TABLE = 12  # nodes of a table that are all compared with each other
+PART = 5_000     # nodes of a table that are put in order together, about
 BLOCK = 1_000    # nodes with one shingle that a task compares with as many others
 _SEED = 20_231
 
@@ -129,6 +130,12 @@ def _tables(nodes: DataFrame) -> DataFrame:
     return sides.select("node", "y", F.explode("x").alias("x")).select("node", "x", F.explode("y").alias("y")).select("node", F.xxhash64("x", "y").alias("key"))
 
 
+def _parts(members: DataFrame, turn: int) -> DataFrame:
+    """``members`` with the ``part`` of their table: large tables are dealt anew at each turn, so
+    that no task has to sort a whole one."""
+    return members.withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("n") / PART)))
+
+
 def _crossing(members: DataFrame, keys: DataFrame, turn: int) -> DataFrame:
     """Pairs of nodes from different components that share a table: all of them in small
     tables, in larger ones the neighbours in an order by three of the short keys."""
@@ -137,8 +144,8 @@ def _crossing(members: DataFrame, keys: DataFrame, turn: int) -> DataFrame:
               .select(F.col("node").alias("a"), "b"))
     order = [F.element_at("keys", (turn * 7 + i * 5) % (2 * KEYS) + 1) for i in range(3)]
     likeness = keys.select("node", F.struct(*order).alias("likeness"))
-    beside = F.lag(F.struct("node", "root")).over(Window.partitionBy("key").orderBy("likeness", "node"))
-    across = (members.where(F.col("n") > SMALL_TABLE).join(likeness, "node").withColumn("beside", beside).where("beside.root <> root")
+    beside = F.lag(F.struct("node", "root")).over(Window.partitionBy("key", "part").orderBy("likeness", "node"))
+    across = (_parts(members.where(F.col("n") > SMALL_TABLE), turn).join(likeness, "node").withColumn("beside", beside).where("beside.root <> root")
               .select(F.least("node", "beside.node").alias("a"), F.greatest("node", "beside.node").alias("b")))
     return within.union(across)
 

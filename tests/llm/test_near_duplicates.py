@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from lengthwise.llm.graph import components
-from lengthwise.llm.near_duplicates import near_duplicates
+from lengthwise.llm.near_duplicates import PART, _parts, near_duplicates
 
 
 def _shingles(text, size):
@@ -75,6 +75,12 @@ def test_texts_with_missing_or_shared_ids(spark):
     assert {r.component_id for r in lone.collect()} == {5}
 
 
+def test_large_tables_are_sorted_in_parts(spark):
+    members = spark.range(4 * PART).selectExpr("1L as key", "id as node", f"{4 * PART}L as n")
+    sizes = [r["count"] for r in _parts(members, 3).groupBy("key", "part").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.1 * PART
+
+
 def test_odd_rows(odd, odd_rows, empty):
     rows = near_duplicates(odd).collect()
     assert len(rows) == len(odd_rows)
