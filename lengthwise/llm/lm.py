@@ -9,6 +9,9 @@ smoothed share of the remaining tokens, so the score is a probability over whole
 The network reads many documents side by side. Its state carries over from one window of
 words to the next until a document ends, so the likelihood covers complete documents, while
 gradients stop at the window's start.
+
+All training texts are learnt from. They are dealt into rounds; in each, every task goes on from
+the same network with its own texts, and the weights are then averaged by numbers of tokens.
 """
 
 from __future__ import annotations
@@ -24,14 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthwise.llm import flat_text
-from lengthwise.llm.tables import lowest_hashes, read, stored
+from lengthwise.llm.tables import read, stored
 
 END, UNKNOWN = 0, 1        # ids of the end of a text and of all words outside the vocabulary
 END_HASH = np.uint64(1)    # the end's hash among the word counts
-UNITS, CLASSES = 24, 48
-VOCABULARY = 2_000         # words the network knows one by one
+UNITS, CLASSES = 24, 48    # a large vocabulary has more classes
+VOCABULARY = 2_000         # words the network knows one by one, at least
+SEEN = 500                 # it also knows all listed words that occur this often
 LISTED = 200_000           # most frequent words whose counts every task holds
-TRAIN_DOCUMENTS = 3_000    # documents the network's weights are fitted on
+ROUNDS = 3                 # times that the tasks' weights are averaged
+TASK_TOKENS = 1_000_000    # tokens that a task learns from in a round, at least
+TWICE = 5_000_000          # a corpus with fewer tokens is gone through twice
 WINDOW, LANES, TRAIN_LANES = 32, 512, 128
 
 
@@ -89,26 +95,26 @@ class Network:
     @classmethod
     def start(cls, counts: np.ndarray, seed: int = 7) -> "Network":
         """Small random weights, and output biases that give each word its share of ``counts``."""
-        rng = np.random.default_rng(seed)
+        rng, classes = np.random.default_rng(seed), max(CLASSES, math.isqrt(len(counts)))
         share = np.maximum(counts, 0.5) / np.maximum(counts, 0.5).sum()
         # Words sorted by frequency fill classes of equal mass, but none larger than `width`.
-        width = max(2, 2 * math.ceil(len(counts) / CLASSES))
+        width = max(2, 2 * math.ceil(len(counts) / classes))
         order, word_class, word_place = np.argsort(-share, kind="stable"), np.zeros(len(counts), int), np.zeros(len(counts), int)
         current, place, mass = 0, 0, 0.0
         for left, w in zip(range(len(counts), 0, -1), order):
-            full = place == width or mass >= 1 / CLASSES
-            if full and current < CLASSES - 1 and place and left <= (CLASSES - 1 - current) * width:
+            full = place == width or mass >= 1 / classes
+            if full and current < classes - 1 and place and left <= (classes - 1 - current) * width:
                 current, place, mass = current + 1, 0, 0.0
             word_class[w], word_place[w] = current, place
             place, mass = place + 1, mass + share[w]
         width = int(word_place.max()) + 1
-        class_share = np.bincount(word_class, share, CLASSES)
-        inner = np.full((CLASSES, width), -30.0)
+        class_share = np.bincount(word_class, share, classes)
+        inner = np.full((classes, width), -30.0)
         inner[word_class, word_place] = np.log(share / class_share[word_class])
         small = lambda *shape: rng.normal(0, 0.1, shape)
         weights = {"embed": small(len(counts), UNITS), "input": small(UNITS, 3 * UNITS), "state": small(UNITS, 3 * UNITS),
-                   "gate": np.zeros(3 * UNITS), "class": small(UNITS, CLASSES), "class_bias": np.log(np.maximum(class_share, 1e-12)),
-                   "inner": small(CLASSES, UNITS, width), "inner_bias": inner}
+                   "gate": np.zeros(3 * UNITS), "class": small(UNITS, classes), "class_bias": np.log(np.maximum(class_share, 1e-12)),
+                   "inner": small(classes, UNITS, width), "inner_bias": inner}
         return cls({k: v.astype(np.float32) for k, v in weights.items()}, word_class, word_place)
 
     def forward(self, words: np.ndarray, first: np.ndarray, state: np.ndarray, trace: list | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +153,8 @@ class Network:
             gradient["states"] = top @ w["class"].T
             gradient["inner"], gradient["inner_bias"] = np.zeros_like(w["inner"]), np.zeros_like(w["inner_bias"])
         order = np.argsort(classes, kind="stable")
-        limits = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
+        limits = np.searchsorted(classes[order], np.arange(len(w["class_bias"]) + 1))
+        for c in range(len(w["class_bias"])):
             rows = order[limits[c]:limits[c + 1]]
             if not len(rows):
                 continue
@@ -189,11 +195,10 @@ class Network:
         return float(loss), grad, after
 
 
-def fit(words: np.ndarray, bounds: np.ndarray, counts: np.ndarray, epochs: int = 2, rate: float = 0.01) -> Network:
-    """Fit the network to documents of word ids by Adam steps, one for each window."""
-    net = Network.start(counts)
+def fit(net: Network, words: np.ndarray, bounds: np.ndarray, epochs: int = 2, rate: float = 0.01) -> None:
+    """Fit ``net`` further to documents of word ids by Adam steps, one for each window."""
     if not len(words):
-        return net
+        return
     dealt = Lanes.deal(bounds, TRAIN_LANES)
     mean = {k: np.zeros_like(v) for k, v in net.weights.items()}
     square = {k: np.zeros_like(v) for k, v in net.weights.items()}
@@ -209,7 +214,6 @@ def fit(words: np.ndarray, bounds: np.ndarray, counts: np.ndarray, epochs: int =
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
                 net.weights[k] -= (size * mean[k] / (np.sqrt(square[k]) + 1e-6)).astype(np.float32)
-    return net
 
 
 def log_likelihoods(net: Network, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -259,17 +263,39 @@ class Listed:
         return at, self.hashes[at] == hashes
 
 
-def _fitted(listed: Listed, shares: np.ndarray):
-    """Fits the network on the texts of one partition; gives it back pickled."""
+def _fitted(listed: Listed, net: Network, epochs: int, rate: float):
+    """Fits ``net`` further on all texts of a partition; gives the number of tokens and the weights."""
     def run(batches):
-        texts = [b.column(0) for b in batches]
-        hashes, bounds = tokens(pa.chunked_array(texts, pa.string()).combine_chunks()) if texts else (np.zeros(0, np.uint64), np.zeros(1, int))
-        at, there = listed.find(hashes)
-        net = fit(np.where(there, listed.ids[at], UNKNOWN), bounds, shares)
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net)])], ["network"])
+        own, seen = Network({k: v.copy() for k, v in net.weights.items()}, net.word_class, net.word_place), 0
+        for batch in batches:
+            hashes, bounds = tokens(batch.column(0))
+            at, there = listed.find(hashes)
+            fit(own, np.where(there, listed.ids[at], UNKNOWN), bounds, epochs, rate)
+            seen += len(hashes)
+        if seen:
+            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([pickle.dumps(own.weights)])], ["n", "weights"])
     return run
 
 
+def train(texts: DataFrame, listed: Listed, shares: np.ndarray, n_tokens: int) -> tuple[Network, int]:
+    """The network fitted on all ``texts`` (one column), and the number of tokens it learnt from."""
+    net, learnt = Network.start(shares), 0
+    tasks = math.ceil(n_tokens / (ROUNDS * TASK_TOKENS)) or 1
+    for turn in range(ROUNDS):
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).coalesce(tasks)
+        run = _fitted(listed, net, 2 if n_tokens < TWICE else 1, 0.01 * (1 - turn / ROUNDS))
+        seen, total = 0, {k: np.zeros(v.shape) for k, v in net.weights.items()}
+        # One network at a time comes to the driver.
+        for n, weights in stored(part.mapInArrow(run, "n long, weights binary"), "lm").toLocalIterator():
+            seen += n
+            for k, v in pickle.loads(weights).items():
+                total[k] += n * v.astype(np.float64)
+        if seen:
+            net.weights = {k: (v / seen).astype(np.float32) for k, v in total.items()}
+        learnt += seen
+    return net, learnt
+
+
 def _scored(listed: Listed, net: Network):
     """Arrow batches of (row, text) to what the listed words give, and the other words' counts."""
     def run(batches):
@@ -305,20 +331,20 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     n_known (tokens that the training texts contain), train_tokens, base_score (log10
     probability by add-one word counts) and score (log10 probability by the network).
 
-    Every training text is counted. The network's weights are fitted on the TRAIN_DOCUMENTS
-    training texts with the lowest hash of their doc_id. Null and empty texts consist of the
+    Every training text is counted, and the network's weights are fitted on all of them. Null and empty texts consist of the
     end alone; repeated rows get equal scores; without training texts every word is new.
     """
     rows = docs.select(F.col("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    train = rows.where("not held_out")
-    counts = stored(train.select("text").mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm")
+    texts = rows.where("not held_out").select("text")
+    counts = stored(texts.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(LISTED).toArrow()
     hashes, number = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     if not len(hashes):
         hashes, number = np.array([END_HASH]), np.zeros(1, np.int64)
     ids = np.full(len(hashes), UNKNOWN)
-    own = np.flatnonzero(hashes != END_HASH)[:VOCABULARY - 2]
+    own = np.flatnonzero(hashes != END_HASH)
+    own = own[:max(VOCABULARY - 2, int((number[own] >= SEEN).sum()))]
     ids[own], ids[hashes == END_HASH] = np.arange(2, len(own) + 2), END
     known = ids != UNKNOWN
     shares = np.zeros(len(own) + 2)
@@ -327,9 +353,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     order = np.argsort(hashes)
     listed = Listed(hashes[order], number[order], ids[order])
 
-    sample = lowest_hashes(train, TRAIN_DOCUMENTS, "doc_id").select("text")
-    fitted = sample.mapInArrow(_fitted(listed, shares), "network binary").first()
-    net = pickle.loads(fitted[0]) if fitted else Network.start(shares)
+    net, _ = train(texts, listed, shares, n_tokens)
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     scored = stored(numbered.select(F.struct("row", "doc_id", "held_out").alias("row"), "text").mapInArrow(

@@ -44,6 +44,17 @@ def test_scores_are_probabilities_and_counts_are_exact(spark, odd, odd_rows, emp
     assert lm.score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_the_network_learns_from_all_texts(spark, monkeypatch):
+    """5,000 made-up texts of three words and an end, and more frequent words than the least vocabulary."""
+    learnt, train = [], lm.train
+    monkeypatch.setattr(lm, "train", lambda *given: learnt.append(train(*given)) or learnt[0])
+    monkeypatch.setattr(lm, "VOCABULARY", 10)
+    docs = spark.range(5_000).selectExpr("id as doc_id", "concat_ws(' ', 'w' || id % 20, 'w' || (id + 1) % 20, 'x' || id) as text")
+    lm.score_documents(docs, F.lit(False)).count()
+    (net, n_tokens), = learnt
+    assert n_tokens == 20_000 and len(net.weights["embed"]) == 22
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     net = lm.Network.start(np.ones(9))
