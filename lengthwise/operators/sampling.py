@@ -23,6 +23,7 @@ from lengthwise.config import DEFAULT_CONFIG, StudyConfig
 from lengthwise.functions import ms_to_seconds, year_of_date, first_artist_name, credit_variant
 from lengthwise.operators.collection import collect_raw, _VALID_SQL, first_artist_sql
 from lengthwise.operators.cleaning import _sql_squish, _sql_era, _sql_trunc_int
+from lengthwise.operators.marts import stats_by
 from lengthwise.operators.ordering import dense_rank_within
 
 HIT_FIELDS = ("recording_id", "title", "length_ms", "first_release_date", "artist_credit")
@@ -168,6 +169,21 @@ def collected_filter(recordings: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -
     return recordings.select("recording_id", reason.isNull().alias("kept"), reason.alias("reason"))
 
 
+def search_rank_bias(recordings: DataFrame, taxonomy: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Median length of each tag's best-ranked hits beside that of all its hits.
+
+    The top is the hits that the first pages hold; of both sets only hits that pass the
+    collection rules count. All hits are reduced to counts per length, and only the top is ranked.
+    """
+    def stats(hits: DataFrame, name: str) -> DataFrame:
+        valid = hits.where(collected_reason(cfg).isNull()).select("genre_tag", ms_to_seconds("length_ms").alias("length_sec"))
+        return stats_by(valid, ["genre_tag"]).select("genre_tag", F.col("n").alias(f"n_{name}"), F.col("median_len").alias(f"median_{name}"))
+
+    top = top_hits(recordings, taxonomy, cfg.page_size * cfg.pages_per_tag, cfg)
+    return (stats(tag_matches(recordings, taxonomy, cfg), "all").join(stats(top, "top"), "genre_tag", "left")
+            .select("genre_tag", "n_all", "median_all", F.coalesce("n_top", F.lit(0)).alias("n_top"), "median_top"))
+
+
 def first_artist_names(recordings: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     return recordings.select(
         "recording_id", first_artist_name(credit_variant("artist_credit"), cfg.unknown_artist).alias("artist_name"))
@@ -259,3 +275,9 @@ RELEASE_YEAR_OF_SQL = f"SELECT recording_id, {_YEAR_SQL} AS release_year FROM re
 
 LENGTH_SECONDS_SQL = "SELECT recording_id, length_ms / 1000.0 AS length_sec FROM recordings"
 
+
+SEARCH_RANK_BIAS_SQL = f"""
+SELECT genre_tag, count(*) AS n_all, median(length_ms / 1000.0) AS median_all,
+  count(*) FILTER (hit_rank < 400) AS n_top, median(length_ms / 1000.0) FILTER (hit_rank < 400) AS median_top
+FROM ({CATALOG_TAG_HITS_SQL}) h JOIN ({COLLECTED_FILTER_SQL}) c USING (recording_id) WHERE kept GROUP BY genre_tag
+"""

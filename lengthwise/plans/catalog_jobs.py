@@ -67,6 +67,11 @@ def take_pages(spark: SparkSession, base_dir: str, cfg: StudyConfig = DEFAULT_CO
             .select("genre_tag", "page_offset", "hit_rank", "recording_id"))
 
 
+def search_rank_bias(spark: SparkSession, base_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Whether the top of each tag's search results differs in length from all its results."""
+    return sampling.search_rank_bias(*_catalog(spark, base_dir), cfg)
+
+
 def _write_sample(spark: SparkSession, raw: DataFrame, name: str, base_dir: str) -> DataFrame:
     path = job_path(spark, name, "raw_tagged")
     raw.write.mode("overwrite").parquet(path)

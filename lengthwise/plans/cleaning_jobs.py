@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthwise.config import DEFAULT_CONFIG
-from lengthwise.operators import approx, cleaning, collection, distributions, marts, profiling
+from lengthwise.operators import approx, cleaning, collection, distributions, marts, profiling, trends
 from lengthwise.sources import read_table, read_tables, versions
 from lengthwise.sources.checkpoint import read_raw_checkpoint, write_raw_checkpoint
 from lengthwise.sources.pages import scan_hits
@@ -163,6 +163,36 @@ def approx_recordings_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_recordings_per_tag(_raw(spark, base_dir))
 
 
+def length_break_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The year at which track length shifts most, overall and per cluster."""
+    return trends.length_break_year(tagged_unit(spark, base_dir), unique_unit(spark, base_dir))
+
+
+def length_trend_slopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds per year by which track length changes, overall, per cluster and per tag."""
+    return trends.length_trend_slopes(tagged_unit(spark, base_dir), unique_unit(spark, base_dir))
+
+
+def era_rank_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a recording of a later era is shorter than one of an earlier era."""
+    return trends.era_rank_comparison(unique_unit(spark, base_dir))
+
+
+def mix_adjusted_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly mean track length with the genre mix held constant."""
+    return trends.mix_adjusted_trend(tagged_unit(spark, base_dir))
+
+
+def artist_cohort_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Track length per era, by the era in which the artist first appears."""
+    return trends.artist_cohort_lengths(unique_unit(spark, base_dir))
+
+
+def track_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recordings of the same title and artist, compared with the earliest."""
+    return trends.track_versions(unique_unit(spark, base_dir))
+
+
 PUBLISHED_TABLES = ("tagged_unit", "unique_unit", "yearly_overall", "yearly_by_era", "yearly_by_cluster",
                     "summary_era", "summary_cluster")
 
