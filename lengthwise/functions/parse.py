@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from lengthwise.functions.text import _col
 
 
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# A plain decimal number, with white space of any kind around it.
+_DECIMAL = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def parse_double(c) -> Column:
     """Text as a double; outer white space of any kind is ignored.
 
     Only plain decimal numbers count. Other text (``3:35``) and forms that only some
-    parsers know (``215d``, ``0x1p3``, ``NaN``) give null.
+    parsers know (``215d``, ``0x1p3``, ``NaN``) give null. The text is read by one
+    expression, since filters repeat it for every comparison.
     """
-    text = F.regexp_replace(_col(c).cast("string"), _OUTER_SPACE, "")
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.regexp_extract(_col(c).cast("string"), _DECIMAL, 1).try_cast("double")
 
 
 def parse_truncated_int(c) -> Column:

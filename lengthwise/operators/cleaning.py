@@ -36,17 +36,18 @@ def prepare_raw(raw: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     the cluster is canonicalised. The stored era is kept as ``stored_era``.
     """
     t = {c: blank_as_null(c, cfg.missing_text) for c in RAW_TEXT_COLUMNS}
-    year = parse_truncated_int(t["release_year"])
+    # Empty text and ``NA`` are no numbers either, so numeric columns are parsed as they are.
+    year = parse_truncated_int("release_year")
     return raw.select(
         "row_no",
         t["recording_id"].alias("recording_id"),
         squish(t["title"]).alias("title"),
-        parse_double(t["length_ms"]).alias("length_ms"),
+        parse_double("length_ms").alias("length_ms"),
         squish(t["artist_name"]).alias("artist_name"),
         t["first_release_date"].alias("first_release_date"),
         year.alias("release_year"),
         t["genre_tag"].alias("genre_tag"),
-        parse_double(t["length_sec"]).alias("length_sec"),
+        parse_double("length_sec").alias("length_sec"),
         canonical_cluster(t["genre_cluster"], cfg).alias("genre_cluster"),
         era_of(year, cfg).alias("era"),
         t["era"].alias("stored_era"),
@@ -70,14 +71,19 @@ def analytic_reason(cfg: StudyConfig = DEFAULT_CONFIG):
 
 
 def valid_rows(raw: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Prepared rows that pass every analytic rule (duplicates still present)."""
+    """Prepared rows that pass every analytic rule (duplicates still present).
+
+    A filter parses a column anew for each comparison, so the years that are in bounds and
+    belong to an era are listed and looked up once.
+    """
     c = F.col
     prepared = prepare_raw(raw, cfg)
+    years = [y for y in range(cfg.year_min, cfg.year_max + 1)
+             if any(start <= y and (end is None or y <= end) for _, start, end in cfg.eras)]
     return prepared.where(
-        c("recording_id").isNotNull() & c("era").isNotNull() & c("genre_cluster").isNotNull()
-        & c("genre_tag").isNotNull() & (c("genre_tag") != "") & (c("title") != "")
-        & c("release_year").between(cfg.year_min, cfg.year_max)
-        & c("length_sec").between(cfg.seconds_min, cfg.seconds_max)
+        c("recording_id").isNotNull() & c("genre_tag").isNotNull() & (c("genre_tag") != "")
+        & c("release_year").isin(years) & c("length_sec").between(cfg.seconds_min, cfg.seconds_max)
+        & c("genre_cluster").isNotNull() & (c("title") != "")
     ).select(*UNIT_COLUMNS)
 
 

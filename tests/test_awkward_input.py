@@ -26,7 +26,16 @@ def test_a_mistyped_field_costs_only_itself(spark):
         ("a", None, '"[unknown]"', 12), ("b", 215000, '[{"name":"B"}]', 12), ("c", 180000, None, 12)]
 
 
+def test_every_list_element_keeps_its_place(spark):
+    """Also beside values that are no recordings, and with a key given twice."""
+    body = '{"count":1,"count":3,"recordings":[{"id":"a","artist-credit":"[\\"x\\"]"},5,null,{"id":"b","id":"c","artist-credit":["x"]}]}'
+    rows = scan_hits(_pages(spark, [body])).orderBy("position").collect()
+    assert [(r.position, r.recording_id, r.artist_credit, r.n_hits) for r in rows] == [
+        (0, "a", '"[\\"x\\"]"', 3), (1, None, None, 3), (2, None, None, 3), (3, "c", '["x"]', 3)]
+
+
 @pytest.mark.parametrize("body, reason", [
+    ('{"recordings":[]},7],', "bad_json"), ('{"recordings":[{}]}],[{}', "bad_json"), ('"text"', "no_recordings"), ("5", "no_recordings"),
     (GOOD + " more", "bad_json"), (GOOD + "]", "bad_json"), ("{'recordings': []}", "bad_json"), ("", "bad_json"), ("1,2", "bad_json"),
     ("[1]", "no_recordings"), ("null", "no_recordings"), ('{"recordings":{"a":1}}', "no_recordings"), ('{"recordings":[]}', "empty"), (None, "no_body")])
 def test_reasons_for_unusable_pages(spark, body, reason):
@@ -34,7 +43,8 @@ def test_reasons_for_unusable_pages(spark, body, reason):
 
 
 def test_numbers_are_plain_decimals(spark):
-    texts = {"215d": None, "215f": None, "0x1p3": None, "NaN": None, "3:35": None, "": None, " 215.5": 215.5, " 2014 ": 2014.0, "2014.7": 2014.7}
+    texts = {"215d": None, "215f": None, "0x1p3": None, "NaN": None, "3:35": None, "": None, " 215.5": 215.5, " 2014 ": 2014.0, "2014.7": 2014.7,
+             "\u00852014\u3000": 2014.0, "1e3": 1000.0, "-.5": -0.5, "5.": 5.0, "1-2": None, ".": None, "1 2": None}
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_double("t").alias("x"), parse_truncated_int("t").alias("i"))
     for row in df.collect():
         assert row.x == texts[row.t] and row.i == (None if row.x is None else int(row.x))

@@ -24,7 +24,7 @@ def test_break_year(spark):
     rows = unit(spark, [(2014, 200), (2015, 210), (2016, 150), (2017, 150)])
     got = {r.series: r for r in trends.length_break_year(rows, rows).collect()}
     assert (got["All"].break_year, got["All"].mean_before, got["All"].mean_after) == (2016, 205, 150)
-    assert got["All"].explained == pytest.approx(1 - 50 / 3075 * 1, abs=1e-2) and set(got) == {"All", "Other"}
+    assert got["All"].explained == pytest.approx(1 - 50 / 3075) and set(got) == {"All", "Other"}
     flat = unit(spark, [(y, 123.456) for y in range(2001, 2020) for _ in range(y % 4 + 1)])
     assert [(r.break_year, r.explained) for r in trends.length_break_year(flat.limit(0), flat).collect()] == [(2002, None)]
     assert trends.length_break_year(flat.where("release_year = 2001"), flat.limit(0)).count() == 0
