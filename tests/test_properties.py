@@ -107,6 +107,23 @@ def test_collection_does_not_depend_on_page_order_or_batches(spark, small_dir):
     assert rows(merged, "recording_id", "genre_tag") == whole
 
 
+def test_a_small_batch_rewrites_one_slot(spark, tmp_path):
+    """Made-up hits in 40 batches; every batch brings a first hit for old keys and for new ones."""
+    table = str(tmp_path)
+    hits = (spark.range(40 * 50).select((F.col("id") % 300).cast("string").alias("recording_id"), F.lit("pop").alias("genre_tag"), F.lit("t").alias("title"),
+                                        (-F.col("id")).alias("page_offset"), F.lit(0).alias("position"), F.col("id").alias("page_id")))
+    for c, kind in (("length_ms", "double"), ("artist_name", "string"), ("first_release_date", "string"), ("release_year", "int"),
+                    ("length_sec", "double"), ("genre_cluster", "string"), ("era", "string")):
+        hits = hits.withColumn(c, (F.col("page_id") % 1000).cast(kind))
+    for n in range(40):
+        upsert.merge_candidates(spark, table, hits.where(F.floor(F.col("page_id") / 50) == n), n)
+    got = {r.recording_id: r.length_sec for r in upsert.current_table(spark, table).collect()}
+    assert got == {str(k): float(max(i for i in range(2000) if i % 300 == k) % 1000) for k in range(300)}
+    last = spark.read.parquet(f"{upsert.state_dir(table)}/version=39")
+    assert last.where(f"slot <> {39 % upsert.SLOTS}").count() < 50 and last.count() < 100
+    assert len(upsert.unread_versions(spark, table)) == 40 - upsert.SLOTS
+
+
 def test_upsert_restart_and_replay_give_the_batch_result(spark, small_dir, tmp_path):
     pages, taxonomy = read_tables(spark, small_dir, "search_pages", "tag_taxonomy")
     whole = rows(collection_jobs.collect_to(pages, taxonomy, str(tmp_path / "batch")),
