@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lengthwise.llm.tables import stored
+from lengthwise.llm.tables import discard, stored
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -22,20 +22,23 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root`` (the smallest node reachable) for every node of edges (a, b).
+def components(edges: DataFrame, name: str = "components") -> DataFrame:
+    """A stored table of ``node`` and ``root`` (the smallest node reachable) for every node of edges (a, b).
 
     Each step is a join and a grouping that combines map-side, so a node with very many
     neighbours is never gathered. The number of steps grows with the logarithm of the
     longest chain. Self-links are ignored; no edges give no rows.
     """
-    edges = stored(edges.select("a", "b").where("a <> b"), "components")
+    edges = stored(edges.select("a", "b").where("a <> b"), name)
     before = None
     while True:
-        edges = stored(_star(_star(edges, larger=True), larger=False), "components")
+        old, edges = edges, stored(_star(_star(edges, larger=True), larger=False), name)
+        discard(old)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
         before = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
+    found = stored(edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots), name)
+    discard(edges)
+    return found

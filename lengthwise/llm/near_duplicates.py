@@ -7,10 +7,11 @@ instead of 864. Two documents share a table exactly if they share a key in both
 collections, which at a similarity of 0.8 fails for about 1 pair in 2,700.
 
 Tables only suggest pairs. Documents with equal shingle sets are one node from the start,
-so copies cost nothing. Each node is first compared with one
-hub, the smallest node of most of its tables; then only tables whose nodes are still in different components go on, and compare
-neighbours from those different components in changing orders of likeness. A group of
-thousands of near copies so costs a few comparisons for each member, never all pairs.
+so copies cost nothing. A table can't join two components unless both of its short keys do.
+So each node is first compared with a few hubs, each the node that shares most of its short
+keys, and only short keys that still belong to different components are paired into tables.
+These compare neighbours from different components in changing orders of likeness. A group
+of thousands of near copies so costs a few comparisons for each member, never all pairs.
 
 Neighbours alone would miss links inside large families whose members are just not alike
 enough, such as pages from one template. Nodes of large tables that stay mixed are therefore
@@ -28,12 +29,13 @@ from pyspark.sql import functions as F
 
 from lengthwise.llm import flat_text
 from lengthwise.llm.graph import components
-from lengthwise.llm.tables import read, stored
+from lengthwise.llm.tables import discard, read, stored
 
 KEYS = 12        # short keys in each of the two collections
 DEPTH = 3        # minhashes in a short key
 SMALL_TABLE = 12  # nodes of a table that are all compared with each other
 PART = 5_000     # nodes of a table that are put in order together, about
+HUBS = 3         # nodes that each one is compared with before tables are formed
 BLOCK = 1_000    # nodes with one shingle that a task compares with as many others
 _SEED = 20_231
 
@@ -117,17 +119,31 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
             .where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b"))
 
 
-def _tables(nodes: DataFrame) -> DataFrame:
-    """The tables (key) that each node may share with another, from pairs of its short keys.
+def _placed(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` (node and others) with the ``root`` of each node's component."""
+    return members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    A short key that no other node has can't be part of a shared table, so it is left out
-    before the pairs are formed.
-    """
-    short = nodes.select("node", F.posexplode("keys").alias("place", "short"))
-    shared = short.groupBy("short").agg(F.count("*").alias("n")).where("n > 1").select("short")
-    sides = short.join(shared, "short", "left_semi").groupBy("node").agg(
+
+def _mixed(members: DataFrame, key: str) -> DataFrame:
+    """The rows of ``members`` whose ``key`` belongs to more than one component."""
+    mixed = members.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select(key)
+    return members.join(mixed, key, "left_semi")
+
+
+def _hubs(short: DataFrame, turn: int) -> DataFrame:
+    """For each node the one from another component that most of its short keys have in common as their hub."""
+    hubs = short.groupBy("short").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")).alias("hub"))
+    met = (short.join(hubs, "short").where("root <> hub.root").groupBy("node", F.col("hub.node").alias("hub")).agg(F.count("*").alias("shared"))
+           .groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("best")))
+    return met.select(F.least("node", "best.hub").alias("a"), F.greatest("node", "best.hub").alias("b"))
+
+
+def _tables(short: DataFrame) -> DataFrame:
+    """The tables (key) that each node may share with another, from pairs of its short keys."""
+    sides = short.groupBy("node", "root").agg(
         F.collect_list(F.when(F.col("place") < KEYS, F.col("short"))).alias("x"), F.collect_list(F.when(F.col("place") >= KEYS, F.col("short"))).alias("y"))
-    return sides.select("node", "y", F.explode("x").alias("x")).select("node", "x", F.explode("y").alias("y")).select("node", F.xxhash64("x", "y").alias("key"))
+    pairs = sides.select("node", "root", "y", F.explode("x").alias("x")).select("node", "root", "x", F.explode("y").alias("y"))
+    return pairs.select("node", "root", F.xxhash64("x", "y").alias("key"))
 
 
 def _parts(members: DataFrame, turn: int) -> DataFrame:
@@ -214,12 +230,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = (rows.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"), F.first("keys").alias("keys")))
     nodes = stored(nodes, "near_duplicates")
-    tables = stored(_tables(nodes), "near_duplicates")
-    hubs = (tables.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("high"), F.count("*").alias("n"))
-            .where("hub <> high").drop("high"))
-    members = stored(tables.join(hubs, "key"), "near_duplicates")
+    short = nodes.select("node", F.col("node").alias("root"), F.posexplode("keys").alias("place", "short"))
+    short = stored(_mixed(short, "short"), "near_duplicates")
 
-    near = members.select("node").distinct()
+    near = short.select("node").distinct()
     # An id alone doesn't name a text: it may be missing, or stand for several texts.
     wanted = (rows.join(near, "node", "left_semi").groupBy("node").agg(F.max(F.struct("doc_id", "text_hash")).alias("row"))
               .select("node", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash")))
@@ -227,30 +241,37 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     found = texts.mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
     sets = stored(found.dropDuplicates(["node"]), "near_duplicates")
 
-    # The hub that a node shares most tables with is the one most like it.
-    met = members.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("shared"))
-    pairs = met.groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("best")).select(F.col("best.hub").alias("a"), F.col("node").alias("b"))
-    links = stored(_confirm(pairs, nodes, sets, percent), "near_duplicates")
-    members, keys = members.select("key", "node", "n"), nodes.select("node", "keys")
-    turn, seen = 0, -1
-    while True:
-        roots = stored(components(links), "near_duplicates")
+    keys = nodes.select("node", "keys")
+    links = stored(_confirm(_hubs(short, 0), nodes, sets, percent), "near_duplicates")
+    roots = components(links)
+    for turn in range(1, HUBS + 1):
+        old, short = short, stored(_mixed(_placed(short, roots), "short"), "near_duplicates")
+        discard(old)
+        if turn < HUBS:
+            links = links.union(stored(_confirm(_hubs(short, turn), nodes, sets, percent), "near_duplicates"))
+            discard(roots)
+            roots = components(links)
+
+    tables = stored(_mixed(_tables(short), "key"), "near_duplicates")
+    members = stored(tables.join(tables.groupBy("key").agg(F.count("*").alias("n")), "key"), "near_duplicates")
+    discard(short, tables)
+    turn, seen = 0, roots.where("node <> root").count()
+    while not members.isEmpty():
+        links = links.union(stored(_confirm(_crossing(members, keys, turn), nodes, sets, percent), "near_duplicates"))
+        discard(roots)
+        roots = components(links)
+        old, members = members, stored(_mixed(_placed(members, roots), "key"), "near_duplicates")
+        discard(old)
         merged = roots.where("node <> root").count()
         if merged == seen:
             break
-        seen = merged
-        placed = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        # A table whose nodes are all in one component has nothing more to tell.
-        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-        members = stored(placed.join(mixed, "key", "left_semi"), "near_duplicates")
-        links = links.union(stored(_confirm(_crossing(members, keys, turn), nodes, sets, percent), "near_duplicates"))
-        turn += 1
+        seen, turn = merged, turn + 1
 
     mixed = stored(members.where(F.col("n") > SMALL_TABLE).select("node", "root").distinct(), "near_duplicates")
     if not mixed.isEmpty():
         found = stored(_confirm(_across(mixed, sets, percent), nodes, sets, percent), "near_duplicates")
         if not found.isEmpty():
-            roots = stored(components(links.union(found)), "near_duplicates")
+            roots = components(links.union(found))
 
     groups = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = groups.join(groups.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("node", "component_id")
