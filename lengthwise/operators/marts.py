@@ -98,6 +98,22 @@ def era_cluster_summary(tagged: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) ->
                       F.row_number().over(w).alias("position"))
 
 
+def era_box_stats_by_cluster(tagged: DataFrame) -> DataFrame:
+    """Box-plot statistics per era and cluster over the tagged unit.
+
+    Whiskers end at the furthest lengths within 1.5 times the quartiles' distance of the box,
+    and never inside it. Quartiles and whiskers are read from counts per distinct length.
+    """
+    keys = ["era", "genre_cluster"]
+    hist = length_histogram_by(tagged, keys)
+    q = lambda i: F.col("q")[i]
+    boxes = hist.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.percentile("length_sec", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("q"))
+    reach, length = 1.5 * (q(2) - q(0)), F.col("length_sec")
+    ends = hist.join(boxes, keys).groupBy(*keys).agg(F.min(F.when(length >= q(0) - reach, length)).alias("low"), F.max(F.when(length <= q(2) + reach, length)).alias("high"))
+    return boxes.join(ends, keys).select(*keys, "n", F.least("low", q(0)).alias("lo"), q(0).alias("q1"), q(1).alias("median"), q(2).alias("q3"),
+                                         F.greatest("high", q(2)).alias("hi"))
+
+
 def yearly_by_tag(tagged: DataFrame) -> DataFrame:
     """Yearly statistics for every tag over the tagged unit, with the tag's total count."""
     agg = stats_by(tagged, ["genre_tag", "release_year"])
@@ -283,6 +299,15 @@ SELECT era, genre_cluster, n, mean_len, median_len,
   CAST(row_number() OVER (ORDER BY {_ERA_RANK_SQL}, {_CLUSTER_RANK_SQL}) AS INTEGER) AS position
 FROM (SELECT era, genre_cluster, {_STATS_SQL} FROM ({TAGGED_UNIT_SQL}) t GROUP BY era, genre_cluster) a
 """
+ERA_BOX_STATS_BY_CLUSTER_SQL = f"""
+WITH t AS ({TAGGED_UNIT_SQL}),
+q AS (SELECT era, genre_cluster, count(*) AS n, quantile_cont(length_sec, 0.25) AS q1, median(length_sec) AS median, quantile_cont(length_sec, 0.75) AS q3
+  FROM t GROUP BY era, genre_cluster)
+SELECT era, genre_cluster, any_value(n) AS n, least(min(length_sec) FILTER (length_sec >= q1 - 1.5 * (q3 - q1)), any_value(q1)) AS lo,
+  any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+  greatest(max(length_sec) FILTER (length_sec <= q3 + 1.5 * (q3 - q1)), any_value(q3)) AS hi
+FROM t JOIN q USING (era, genre_cluster) GROUP BY era, genre_cluster
+"""
 ERA_MEDIAN_CHANGE_SQL = f"""
 SELECT era, median_len,
   100.0 * (median_len / max(CASE WHEN era = '{DEFAULT_CONFIG.first_era}' THEN median_len END) OVER () - 1) AS change_pct,

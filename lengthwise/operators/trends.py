@@ -126,6 +126,34 @@ def mix_adjusted_trend(tagged: DataFrame) -> DataFrame:
     return cells.withColumn("weight", weight).groupBy("release_year").agg(F.sum("n").alias("n"), mean("n").alias("mean_len"), mean("weight").alias("adjusted_len"))
 
 
+def length_convergence(tagged: DataFrame, unique: DataFrame) -> DataFrame:
+    """How closely each year's lengths lie together, for all unique recordings and per cluster.
+
+    ``spread`` is the distance of the quartiles over the median. ``half_from`` and ``half_to``
+    bound the shortest interval that holds at least half of the rows; widths are compared in
+    milliseconds, and the lower of equal ones is taken. Both are found on the counts of distinct
+    lengths: for each length, the row that completes a half is the next one in order of rank.
+    """
+    keys = ["series", "release_year"]
+    lengths = (unique.select(F.lit("All").alias("series"), "release_year", "length_sec")
+               .unionByName(tagged.select(F.col("genre_cluster").alias("series"), "release_year", "length_sec"))
+               .groupBy(*keys, "length_sec").agg(F.count("*").alias("rows")))
+    group = Window.partitionBy(*keys)
+    ranked = lengths.select(*keys, "length_sec", "rows", F.sum("rows").over(group.orderBy("length_sec")).alias("upto"), F.sum("rows").over(group).alias("n"))
+    half = F.col("upto") - F.col("rows") + F.ceil(F.col("n") / 2)
+    marks = ranked.select(*keys, F.inline(F.array(
+        F.struct(F.col("upto").alias("rank"), F.col("length_sec").alias("to"), F.lit(None).cast("double").alias("from")),
+        F.struct(half.alias("rank"), F.lit(None).cast("double").alias("to"), F.col("length_sec").alias("from")))))
+    back = group.orderBy(F.desc("rank"), F.asc_nulls_last("to")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = marks.withColumn("to", F.last("to", ignorenulls=True).over(back)).where(F.col("from").isNotNull() & F.col("to").isNotNull())
+    width = F.round((F.col("to") - F.col("from")) * 1000).cast("long")
+    shortest = reached.groupBy(*keys).agg(F.min(F.struct(width.alias("width"), "from", "to")).alias("half"))
+    quartiles = F.percentile("length_sec", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("rows"))
+    spreads = lengths.groupBy(*keys).agg(F.sum("rows").alias("n"), quartiles.alias("q"))
+    return spreads.join(shortest, keys).select(*keys, "n", ((F.col("q")[2] - F.col("q")[0]) / F.col("q")[1]).alias("spread"),
+                                               F.col("half.from").alias("half_from"), F.col("half.to").alias("half_to"))
+
+
 def _credited(unique: DataFrame, cfg: StudyConfig) -> DataFrame:
     return unique.where(~F.col("artist_name").isin("", cfg.unknown_artist))
 
@@ -211,6 +239,20 @@ years AS (SELECT release_year, count(*) AS n, avg(length_sec) AS mean_len FROM t
 SELECT release_year, any_value(n) AS n, any_value(mean_len) AS mean_len, sum(w * m) / sum(w) AS adjusted_len
 FROM cells JOIN weights USING (genre_cluster) JOIN years USING (release_year) GROUP BY release_year
 """
+LENGTH_CONVERGENCE_SQL = f"""
+WITH rows AS (
+  SELECT 'All' AS series, release_year, length_sec FROM ({UNIQUE_UNIT_SQL}) u
+  UNION ALL SELECT genre_cluster, release_year, length_sec FROM ({TAGGED_UNIT_SQL}) t),
+placed AS (SELECT *, row_number() OVER (PARTITION BY series, release_year ORDER BY length_sec) AS r, count(*) OVER (PARTITION BY series, release_year) AS n FROM rows),
+halves AS (
+  SELECT a.series, a.release_year, a.length_sec AS half_from, b.length_sec AS half_to
+  FROM placed a JOIN placed b ON b.series = a.series AND b.release_year = a.release_year AND b.r = a.r + (a.n + 1) // 2 - 1
+  QUALIFY row_number() OVER (PARTITION BY a.series, a.release_year ORDER BY round((b.length_sec - a.length_sec) * 1000), a.length_sec) = 1),
+spreads AS (
+  SELECT series, release_year, count(*) AS n, (quantile_cont(length_sec, 0.75) - quantile_cont(length_sec, 0.25)) / median(length_sec) AS spread
+  FROM rows GROUP BY series, release_year)
+SELECT series, release_year, n, spread, half_from, half_to FROM spreads JOIN halves USING (series, release_year)
+"""
 _CREDITED_SQL = f"SELECT * FROM ({UNIQUE_UNIT_SQL}) u WHERE artist_name NOT IN ('', '{DEFAULT_CONFIG.unknown_artist}')"
 ARTIST_COHORT_LENGTHS_SQL = f"""
 SELECT first_era, era, count(DISTINCT artist_name) AS n_artists, count(*) AS n, avg(length_sec) AS mean_len, median(length_sec) AS median_len

@@ -178,6 +178,16 @@ def era_rank_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.era_rank_comparison(unique_unit(spark, base_dir))
 
 
+def length_convergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely each year's track lengths lie together, overall and per cluster."""
+    return trends.length_convergence(tagged_unit(spark, base_dir), unique_unit(spark, base_dir))
+
+
+def era_box_stats_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot statistics of track length per era and genre cluster."""
+    return marts.era_box_stats_by_cluster(tagged_unit(spark, base_dir))
+
+
 def mix_adjusted_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly mean track length with the genre mix held constant."""
     return trends.mix_adjusted_trend(tagged_unit(spark, base_dir))

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from lengthwise.config import DEFAULT_CONFIG
-from lengthwise.operators import trends
+from lengthwise.operators import marts, trends
 
 ERAS = DEFAULT_CONFIG.era_labels
 
@@ -70,3 +70,15 @@ def test_cohorts_and_versions(spark):
     assert cohorts == {(ERAS[0], ERAS[0]): (2, 2, 305), (ERAS[0], ERAS[2]): (1, 1, 200), (ERAS[2], ERAS[2]): (1, 2, 110)}
     versions = {r.recording_id: tuple(r)[1:] for r in trends.track_versions(rows).collect()}
     assert versions == {"r000": ("r000", 3, 0), "r001": ("r000", 3, -100), "r006": ("r000", 3, 10)}
+
+
+def test_convergence_takes_the_shortest_half(spark):
+    rows = unit(spark, [(2001, s) for s in (100, 200, 210, 215, 400)] + [(2002, 90)] + [(2003, s) for s in (100, 100, 100, 300, 310, 320)])
+    got = {r.release_year: (r.n, r.half_from, r.half_to) for r in trends.length_convergence(rows.limit(0), rows).collect()}
+    assert got == {2001: (5, 200, 215), 2002: (1, 90, 90), 2003: (6, 100, 100)}
+
+
+def test_boxes_by_cluster(spark):
+    rows = [(2001, s, "X") for s in [*range(100, 200, 10), 1000]] + [(2018, s, "Y") for s in (100, 100, 100, 1000)]
+    got = {r.genre_cluster: tuple(r)[2:] for r in marts.era_box_stats_by_cluster(unit(spark, rows)).collect()}
+    assert got == {"X": (11, 100, 125, 150, 175, 190), "Y": (4, 100, 100, 100, 325, 325)}
