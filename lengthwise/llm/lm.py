@@ -1,7 +1,7 @@
 """Document log-likelihood under a small gated recurrent language model.
 
-Words are counted over the whole training corpus. The most frequent ones form the network's
-vocabulary, dealt into classes of near-equal frequency mass, so that predicting a word costs
+Words are counted over the whole training corpus. Those with a given share of all tokens form the
+network's vocabulary, dealt into classes of near-equal frequency mass, so that predicting a word costs
 one softmax over the classes and one within the class instead of one over all words. All
 other words share the network's unknown word; which of them it was is scored by their
 smoothed share of the remaining tokens, so the score is a probability over whole texts.
@@ -10,7 +10,7 @@ The network reads many documents side by side. Its state carries over from one w
 words to the next until a document ends, so the likelihood covers complete documents, while
 gradients stop at the window's start.
 
-All training texts are learnt from. They are dealt into rounds; in each, every task goes on from
+All training texts are learnt from, once. They are dealt into rounds; in each, every task goes on from
 the same network with its own texts, and the weights are then averaged by numbers of tokens.
 """
 
@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import heapq
 import math
-import pickle
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +33,36 @@ from lengthwise.llm.tables import read, stored
 END, UNKNOWN = 0, 1        # ids of the end of a text and of all words outside the vocabulary
 END_HASH = np.uint64(1)    # the end's hash among the word counts
 UNITS, CLASSES = 24, 48    # a large vocabulary has more classes
-VOCABULARY = 2_000         # words the network knows one by one, at least
-SEEN = 500                 # it also knows all listed words that occur this often
-LISTED = 200_000           # most frequent words whose counts every task holds
+SHARE = 2e-5               # words with this share of all tokens are known to the network one by one: 50,000 at most
+LISTED = 200_000           # most frequent words whose counts every task holds; the others are joined
 ROUNDS = 3                 # times that the tasks' weights are averaged
-TASK_TOKENS = 1_000_000    # tokens that a task learns from in a round, at least
-TWICE = 5_000_000          # a corpus with fewer tokens is gone through twice
+TASK_TOKENS = 2_000_000    # tokens that a task learns from in a round
 WINDOW, LANES, TRAIN_LANES = 32, 512, 128
+LANE_TOKENS = 2_000        # a training lane is at least this long, so that few texts still give many steps
+RATE, LAST_RATE = 0.01, 0.001  # size of the first and last Adam steps
+PORTION_BYTES = 12 << 20   # text that a task turns into tokens at once
+BLOCK, FAN_IN = 1 << 16, 64    # weights are added up in blocks of so many numbers, from so many tasks at a time
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _choice(logits: np.ndarray, chosen: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of the chosen column of each row, and on demand the loss's slopes by ``logits``."""
+    # Within these limits neither a sum nor a share leaves the range of 32-bit numbers.
+    np.clip(logits, -40, 40, out=logits)
+    rows = np.arange(len(chosen))
+    own = logits[rows, chosen]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], np.float32)
+    if not slopes:
+        return own - np.log(total), None
+    logits /= total[:, None]
+    logits[rows, chosen] -= 1
+    return own - np.log(total), logits
+
+
 @dataclass
 class Lanes:
     """Documents dealt onto parallel lanes of near-equal length, one after another on each."""
@@ -91,6 +109,7 @@ class Network:
     weights: dict[str, np.ndarray]
     word_class: np.ndarray   # class of each word
     word_place: np.ndarray   # its place within the class
+    class_size: np.ndarray   # words of each class
 
     @classmethod
     def start(cls, counts: np.ndarray, seed: int = 7) -> "Network":
@@ -115,26 +134,28 @@ class Network:
         weights = {"embed": small(len(counts), UNITS), "input": small(UNITS, 3 * UNITS), "state": small(UNITS, 3 * UNITS),
                    "gate": np.zeros(3 * UNITS), "class": small(UNITS, classes), "class_bias": np.log(np.maximum(class_share, 1e-12)),
                    "inner": small(classes, UNITS, width), "inner_bias": inner}
-        return cls({k: v.astype(np.float32) for k, v in weights.items()}, word_class, word_place)
+        return cls({k: v.astype(np.float32) for k, v in weights.items()}, word_class, word_place, np.bincount(word_class, minlength=classes))
 
-    def forward(self, words: np.ndarray, first: np.ndarray, state: np.ndarray, trace: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def forward(self, words: np.ndarray, first: np.ndarray, state: np.ndarray, trace: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
         """States before each word of a window (steps x lanes), and the state after it.
 
         At a document's first word the state starts from zero. ``trace`` collects what the
         gradients need.
         """
         w, out = self.weights, np.empty((*words.shape, UNITS), np.float32)
-        inputs = (w["embed"] @ w["input"] + w["gate"])[words]
+        kinds, place = np.unique(words, return_inverse=True)
+        inputs = (w["embed"][kinds] @ w["input"] + w["gate"])[place.reshape(words.shape)]
+        going = (~first).astype(np.float32)[:, :, None]
+        gates, parts = np.empty((*words.shape, 3 * UNITS), np.float32), np.empty_like(out)
         for t in range(len(words)):
-            state = np.where(first[t][:, None], np.float32(0), state)
-            out[t] = state
-            x, h = inputs[t], state @ w["state"]
-            gates = _sigmoid(x[:, :2 * UNITS] + h[:, :2 * UNITS])
-            update, reset = gates[:, :UNITS], gates[:, UNITS:]
-            new = np.tanh(x[:, 2 * UNITS:] + reset * h[:, 2 * UNITS:])
-            if trace is not None:
-                trace.append((state, update, reset, new, h[:, 2 * UNITS:]))
-            state = new + update * (state - new)
+            np.multiply(state, going[t], out=out[t])
+            h, gate = out[t] @ w["state"], gates[t]
+            gate[:, :2 * UNITS] = _sigmoid(inputs[t, :, :2 * UNITS] + h[:, :2 * UNITS])
+            parts[t] = h[:, 2 * UNITS:]
+            gate[:, 2 * UNITS:] = np.tanh(inputs[t, :, 2 * UNITS:] + gate[:, UNITS:2 * UNITS] * parts[t])
+            state = gate[:, 2 * UNITS:] + gate[:, :UNITS] * (out[t] - gate[:, 2 * UNITS:])
+        if trace is not None:
+            trace |= {"kinds": kinds, "place": place.ravel(), "going": going, "gates": gates, "parts": parts}
         return out, state
 
     def log_probability(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -143,77 +164,102 @@ class Network:
 
     def _output(self, states: np.ndarray, words: np.ndarray, gradient: dict | None) -> np.ndarray:
         w, classes, places = self.weights, self.word_class[words], self.word_place[words]
-        logits = states @ w["class"] + w["class_bias"]
-        top = np.exp(logits - logits.max(1, keepdims=True))
-        top /= top.sum(1, keepdims=True)
-        out = np.log(top[np.arange(len(words)), classes] + 1e-30)
-        if gradient is not None:
-            top[np.arange(len(words)), classes] -= 1
-            gradient["class"], gradient["class_bias"] = states.T @ top, top.sum(0)
-            gradient["states"] = top @ w["class"].T
-            gradient["inner"], gradient["inner_bias"] = np.zeros_like(w["inner"]), np.zeros_like(w["inner_bias"])
+        out, rest = _choice(states @ w["class"] + w["class_bias"], classes, gradient is not None)
         order = np.argsort(classes, kind="stable")
-        limits = np.searchsorted(classes[order], np.arange(len(w["class_bias"]) + 1))
-        for c in range(len(w["class_bias"])):
-            rows = order[limits[c]:limits[c + 1]]
-            if not len(rows):
+        found, limits = np.unique(classes[order], return_index=True)
+        limits = np.append(limits, len(order))
+        if gradient is not None:
+            gradient["class"], gradient["class_bias"] = (..., states.T @ rest), (..., rest.sum(0))
+            gradient["states"] = rest @ w["class"].T
+            inner, bias = np.zeros((len(found), *w["inner"].shape[1:]), np.float32), np.zeros((len(found), w["inner"].shape[2]), np.float32)
+            gradient["inner"], gradient["inner_bias"] = (found, inner), (found, bias)
+        for k, c in enumerate(found.tolist()):
+            rows, size = order[limits[k]:limits[k + 1]], self.class_size[c]
+            if size == 1:  # the class alone tells the word
                 continue
-            logits = states[rows] @ w["inner"][c] + w["inner_bias"][c]
-            low = np.exp(logits - logits.max(1, keepdims=True))
-            low /= low.sum(1, keepdims=True)
-            out[rows] += np.log(low[np.arange(len(rows)), places[rows]] + 1e-30)
+            here, weights = states[rows], w["inner"][c, :, :size]
+            logs, rest = _choice(here @ weights + w["inner_bias"][c, :size], places[rows], gradient is not None)
+            out[rows] += logs
             if gradient is not None:
-                low[np.arange(len(rows)), places[rows]] -= 1
-                gradient["inner"][c], gradient["inner_bias"][c] = states[rows].T @ low, low.sum(0)
-                gradient["states"][rows] += low @ w["inner"][c].T
+                inner[k, :, :size], bias[k, :size] = here.T @ rest, rest.sum(0)
+                gradient["states"][rows] += rest @ weights.T
         return out
 
     def gradients(self, words: np.ndarray, first: np.ndarray, live: np.ndarray, state: np.ndarray) -> tuple[float, dict, np.ndarray]:
-        """Loss and gradients over one window, by backpropagation that stops at its start."""
-        w, trace = self.weights, []
+        """Loss and gradients over one window, by backpropagation that stops at its start.
+
+        Each gradient comes with the rows of the weights that it belongs to: only words and
+        classes that occur in the window have any.
+        """
+        w, trace = self.weights, {}
         states, after = self.forward(words, first, state, trace)
-        grad: dict[str, np.ndarray] = {}
+        grad: dict[str, tuple] = {}
         loss = -self._output(states[live], words[live], grad).sum()
         outside = np.zeros_like(states)
         outside[live] = grad.pop("states")
-        to_inputs, to_state = np.empty((*words.shape, 3 * UNITS), np.float32), np.zeros_like(w["state"])
-        back = np.zeros_like(after)
+        gates, parts, going = trace["gates"], trace["parts"], trace["going"]
+        update, reset, new = gates[..., :UNITS], gates[..., UNITS:2 * UNITS], gates[..., 2 * UNITS:]
+        # What each gate's input passes back, for a gradient of one.
+        slope = np.concatenate([(states - new) * update * (1 - update), parts * reset * (1 - reset), (1 - update) * (1 - new * new)], 2)
+        to_inputs, to_h, back, turned = np.empty_like(gates), np.empty_like(gates), np.zeros_like(after), np.ascontiguousarray(w["state"].T)
         for t in range(len(words) - 1, -1, -1):
-            before, update, reset, new, part = trace[t]
-            d_new = back * (1 - update) * (1 - new * new)
-            d_update = back * (before - new) * update * (1 - update)
-            d_reset = d_new * part * reset * (1 - reset)
-            to_inputs[t] = np.concatenate([d_update, d_reset, d_new], 1)
-            d_h = np.concatenate([d_update, d_reset, d_new * reset], 1)
-            to_state += before.T @ d_h
-            back = back * update + d_h @ w["state"].T + outside[t]
-            back[first[t]] = 0
-        flat, ids = to_inputs.reshape(-1, 3 * UNITS), words.ravel()
-        by_word = np.zeros((len(w["embed"]), 3 * UNITS), np.float32)
-        np.add.at(by_word, ids, flat)
-        grad |= {"state": to_state, "gate": flat.sum(0), "input": w["embed"].T @ by_word, "embed": by_word @ w["input"].T}
+            d, h = to_inputs[t], to_h[t]
+            np.multiply(back, slope[t, :, :UNITS], out=d[:, :UNITS])
+            np.multiply(back, slope[t, :, 2 * UNITS:], out=d[:, 2 * UNITS:])
+            np.multiply(d[:, 2 * UNITS:], slope[t, :, UNITS:2 * UNITS], out=d[:, UNITS:2 * UNITS])
+            h[:, :2 * UNITS] = d[:, :2 * UNITS]
+            np.multiply(d[:, 2 * UNITS:], reset[t], out=h[:, 2 * UNITS:])
+            back = (back * update[t] + h @ turned + outside[t]) * going[t]
+        flat, kinds = to_inputs.reshape(-1, 3 * UNITS), trace["kinds"]
+        order = np.argsort(trace["place"], kind="stable")
+        by_word = np.add.reduceat(flat[order], np.searchsorted(trace["place"][order], np.arange(len(kinds))))
+        grad |= {"state": (..., states.reshape(-1, UNITS).T @ to_h.reshape(-1, 3 * UNITS)), "gate": (..., flat.sum(0)),
+                 "input": (..., w["embed"][kinds].T @ by_word), "embed": (kinds, by_word @ w["input"].T)}
         return float(loss), grad, after
 
 
-def fit(net: Network, words: np.ndarray, bounds: np.ndarray, epochs: int = 2, rate: float = 0.01) -> None:
-    """Fit ``net`` further to documents of word ids by Adam steps, one for each window."""
-    if not len(words):
-        return
-    dealt = Lanes.deal(bounds, TRAIN_LANES)
-    mean = {k: np.zeros_like(v) for k, v in net.weights.items()}
-    square = {k: np.zeros_like(v) for k, v in net.weights.items()}
-    step, total = 0, epochs * math.ceil(int(dealt.lengths[0]) / WINDOW)
-    for _ in range(epochs):
+class Fitter:
+    """Fits a network by Adam steps, one for each window; the steps' memory lasts over all calls.
+
+    Their size goes from the first to the second of ``rates`` over ``expected`` tokens.
+    ``square`` holds the mean squared slopes of an earlier fit, if there was one.
+    """
+
+    def __init__(self, net: Network, rates: tuple[float, float] = (RATE, LAST_RATE), expected: float = 1, square: dict | None = None):
+        self.net, self.rates, self.expected = net, rates, max(expected, 1)
+        self.step, self.seen = 0, 0
+        self.mean = {k: np.zeros_like(v) for k, v in net.weights.items()}
+        self.resumed = square is not None
+        self.square = {k: square[k].copy() if self.resumed else np.zeros_like(v) for k, v in net.weights.items()}
+
+    def _filled(self) -> float:
+        """The part of the mean squared slopes that steps have filled, as these start from zero."""
+        return 1.0 if self.resumed else 1 - 0.99 ** self.step
+
+    def mean_squares(self) -> list[np.ndarray]:
+        return [v / np.float32(self._filled()) for v in self.square.values()]
+
+    def fit(self, words: np.ndarray, bounds: np.ndarray) -> None:
+        """Go once through documents of word ids; none may be empty."""
+        if not len(words):
+            return
+        dealt = Lanes.deal(bounds, min(TRAIN_LANES, math.ceil(len(words) / LANE_TOKENS)))
         state = np.zeros((len(dealt.lengths), UNITS), np.float32)
         for index, first, live in dealt.windows():
-            _, grad, state = net.gradients(words[index], first, live, state[:index.shape[1]])
-            step += 1
-            size = rate * (1 - step / (total + 1)) * math.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step)
-            for k, g in grad.items():
-                g = g / live.sum()
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                net.weights[k] -= (size * mean[k] / (np.sqrt(square[k]) + 1e-6)).astype(np.float32)
+            _, grad, state = self.net.gradients(words[index], first, live, state[:index.shape[1]])
+            self.step += 1
+            rate = self.rates[0] + (self.rates[1] - self.rates[0]) * min(1, self.seen / self.expected)
+            size = rate * math.sqrt(self._filled()) / (1 - 0.9 ** self.step)
+            share = 1 / int(live.sum())
+            self.seen += int(live.sum())
+            for k, (rows, g) in grad.items():
+                g *= share
+                mean, square = self.mean[k][rows], self.square[k][rows]
+                mean += 0.1 * (g - mean)
+                square += 0.01 * (g * g - square)
+                self.net.weights[k][rows] -= size * mean / (np.sqrt(square) + 1e-6)
+                if rows is not ...:
+                    self.mean[k][rows], self.square[k][rows] = mean, square
 
 
 def log_likelihoods(net: Network, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -263,36 +309,61 @@ class Listed:
         return at, self.hashes[at] == hashes
 
 
-def _fitted(listed: Listed, net: Network, epochs: int, rate: float):
-    """Fits ``net`` further on all texts of a partition; gives the number of tokens and the weights."""
+def portions(texts: pa.Array):
+    """Consecutive parts of a text column of about PORTION_BYTES each."""
+    for row, _, offsets in flat_text.slices(texts, PORTION_BYTES):
+        yield texts.slice(row, len(offsets) - 1)
+
+
+def _fitted(listed: Listed, net: Network, rates: tuple[float, float], expected: float, square: dict | None):
+    """Fits ``net`` further on all texts of a partition; gives the
+    weights and their mean squared slopes in blocks, and the number of tokens."""
     def run(batches):
-        own, seen = Network({k: v.copy() for k, v in net.weights.items()}, net.word_class, net.word_place), 0
+        own = Network({k: v.copy() for k, v in net.weights.items()}, net.word_class, net.word_place, net.class_size)
+        fitter = Fitter(own, rates, expected, square)
         for batch in batches:
-            hashes, bounds = tokens(batch.column(0))
-            at, there = listed.find(hashes)
-            fit(own, np.where(there, listed.ids[at], UNKNOWN), bounds, epochs, rate)
-            seen += len(hashes)
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([pickle.dumps(own.weights)])], ["n", "weights"])
+            for texts in portions(batch.column(0)):
+                hashes, bounds = tokens(texts)
+                at, there = listed.find(hashes)
+                fitter.fit(np.where(there, listed.ids[at], UNKNOWN), bounds)
+        if fitter.seen:
+            flat = np.concatenate([v.ravel() for v in [*own.weights.values(), *fitter.mean_squares()]])
+            for block, start in enumerate(range(0, len(flat), BLOCK)):
+                yield pa.RecordBatch.from_pylist([{"block": block, "task": TaskContext.get().partitionId(), "n": fitter.seen,
+                                                   "weights": flat[start:start + BLOCK].tobytes()}], AVERAGED)
     return run
 
 
+AVERAGED = pa.schema([("block", pa.int32()), ("task", pa.int32()), ("n", pa.int64()), ("weights", pa.binary())])
+
+
+def _average(rows: pd.DataFrame) -> pd.DataFrame:
+    """One block's weights from several tasks, averaged by their numbers of tokens."""
+    total = sum(n * np.frombuffer(w, np.float32).astype(np.float64) for n, w in zip(rows["n"].tolist(), rows["weights"]))
+    n = int(rows["n"].sum())
+    return pd.DataFrame({"block": rows["block"].iloc[:1], "task": rows["task"].iloc[:1], "n": n, "weights": [(total / n).astype(np.float32).tobytes()]})
+
+
 def train(texts: DataFrame, listed: Listed, shares: np.ndarray, n_tokens: int) -> tuple[Network, int]:
     """The network fitted on all ``texts`` (one column), and the number of tokens it learnt from."""
-    net, learnt = Network.start(shares), 0
+    net, square, learnt = Network.start(shares), None, 0
     tasks = math.ceil(n_tokens / (ROUNDS * TASK_TOKENS)) or 1
+    rates = np.linspace(RATE, LAST_RATE, ROUNDS + 1).tolist()
     for turn in range(ROUNDS):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).coalesce(tasks)
-        run = _fitted(listed, net, 2 if n_tokens < TWICE else 1, 0.01 * (1 - turn / ROUNDS))
-        seen, total = 0, {k: np.zeros(v.shape) for k, v in net.weights.items()}
-        # One network at a time comes to the driver.
-        for n, weights in stored(part.mapInArrow(run, "n long, weights binary"), "lm").toLocalIterator():
-            seen += n
-            for k, v in pickle.loads(weights).items():
-                total[k] += n * v.astype(np.float64)
-        if seen:
-            net.weights = {k: (v / seen).astype(np.float32) for k, v in total.items()}
-        learnt += seen
+        run = _fitted(listed, net, (rates[turn], rates[turn + 1]), n_tokens / (ROUNDS * tasks), square)
+        schema = "block int, task int, n long, weights binary"
+        blocks, left = part.mapInArrow(run, schema), tasks
+        while left > 1:
+            left = math.ceil(left / FAN_IN)
+            blocks = blocks.withColumn("task", F.floor(F.col("task") / FAN_IN).cast("int")).groupBy("block", "task").applyInPandas(_average, schema)
+        # One network comes to the driver, whose size SHARE bounds.
+        rows = sorted(blocks.collect(), key=lambda r: r.block)
+        if rows:
+            flat = np.frombuffer(b"".join(r.weights for r in rows), np.float32).reshape(2, -1)
+            limits = np.cumsum([v.size for v in net.weights.values()])[:-1]
+            net.weights, square = ({k: x.reshape(v.shape) for (k, v), x in zip(net.weights.items(), np.split(half, limits))} for half in flat)
+            learnt += rows[0].n
     return net, learnt
 
 
@@ -300,26 +371,30 @@ def _scored(listed: Listed, net: Network):
     """Arrow batches of (row, text) to what the listed words give, and the other words' counts."""
     def run(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            hashes, bounds = tokens(batch.column(1))
-            at, there = listed.find(hashes)
-            ids = np.where(there, listed.ids[at], UNKNOWN)
-            logs = np.where(there, np.log10(listed.counts[at] + 1.0), 0)
-            total = lambda x: np.add.reduceat(x, bounds[:-1])
-            row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[~there]
-            # Equal words of one text become neighbours.
-            other = hashes[~there]
-            order = np.lexsort((other, row))
-            row, other = row[order], other[order]
-            new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (other[1:] != other[:-1]))) if len(row) else np.zeros(0, int)
-            limits = np.searchsorted(row[new], np.arange(batch.num_rows + 1)).astype(np.int32)
-            pairs = pa.StructArray.from_arrays([pa.array(other[new].view(np.int64)), pa.array(np.diff(np.append(new, len(row))).astype(np.int32))], ["word", "n"])
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(np.diff(bounds)), pa.array(total(there.astype(np.int64))), pa.array(total(logs)),
-                pa.array(total((ids == UNKNOWN).astype(np.int64))), pa.array(total(np.where(ids == UNKNOWN, logs, 0))),
-                pa.array(log_likelihoods(net, ids, bounds) / math.log(10)), pa.ListArray.from_arrays(limits, pairs),
-            ], ["row", "n_tokens", "n_known", "logs", "n_unknown", "unknown_logs", "network", "others"])
+            done = 0
+            for texts in portions(batch.column(1)):
+                yield part(batch.column(0).slice(done, len(texts)), texts)
+                done += len(texts)
+
+    def part(rows, texts):
+        hashes, bounds = tokens(texts)
+        at, there = listed.find(hashes)
+        ids = np.where(there, listed.ids[at], UNKNOWN)
+        logs = np.where(there, np.log10(listed.counts[at] + 1.0), 0)
+        total = lambda x: np.add.reduceat(x, bounds[:-1])
+        row = np.repeat(np.arange(len(texts)), np.diff(bounds))[~there]
+        # Equal words of one text become neighbours.
+        other = hashes[~there]
+        order = np.lexsort((other, row))
+        row, other = row[order], other[order]
+        new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (other[1:] != other[:-1]))) if len(row) else np.zeros(0, int)
+        limits = np.searchsorted(row[new], np.arange(len(texts) + 1)).astype(np.int32)
+        pairs = pa.StructArray.from_arrays([pa.array(other[new].view(np.int64)), pa.array(np.diff(np.append(new, len(row))).astype(np.int32))], ["word", "n"])
+        return pa.RecordBatch.from_arrays([
+            rows, pa.array(np.diff(bounds)), pa.array(total(there.astype(np.int64))), pa.array(total(logs)),
+            pa.array(total((ids == UNKNOWN).astype(np.int64))), pa.array(total(np.where(ids == UNKNOWN, logs, 0))),
+            pa.array(log_likelihoods(net, ids, bounds) / math.log(10)), pa.ListArray.from_arrays(limits, pairs),
+        ], ["row", "n_tokens", "n_known", "logs", "n_unknown", "unknown_logs", "network", "others"])
     return run
 
 
@@ -344,7 +419,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
         hashes, number = np.array([END_HASH]), np.zeros(1, np.int64)
     ids = np.full(len(hashes), UNKNOWN)
     own = np.flatnonzero(hashes != END_HASH)
-    own = own[:max(VOCABULARY - 2, int((number[own] >= SEEN).sum()))]
+    own = own[number[own] >= SHARE * n_tokens]
     ids[own], ids[hashes == END_HASH] = np.arange(2, len(own) + 2), END
     known = ids != UNKNOWN
     shares = np.zeros(len(own) + 2)

@@ -45,10 +45,12 @@ def test_scores_are_probabilities_and_counts_are_exact(spark, odd, odd_rows, emp
 
 
 def test_the_network_learns_from_all_texts(spark, monkeypatch):
-    """5,000 made-up texts of three words and an end, and more frequent words than the least vocabulary."""
+    """5,000 made-up texts of three words and an end, of which 20 words are frequent."""
     learnt, train = [], lm.train
     monkeypatch.setattr(lm, "train", lambda *given: learnt.append(train(*given)) or learnt[0])
-    monkeypatch.setattr(lm, "VOCABULARY", 10)
+    monkeypatch.setattr(lm, "SHARE", 0.01)
+    monkeypatch.setattr(lm, "TASK_TOKENS", 2_000)
+    monkeypatch.setattr(lm, "FAN_IN", 2)
     docs = spark.range(5_000).selectExpr("id as doc_id", "concat_ws(' ', 'w' || id % 20, 'w' || (id + 1) % 20, 'x' || id) as text")
     lm.score_documents(docs, F.lit(False)).count()
     (net, n_tokens), = learnt
@@ -63,14 +65,31 @@ def test_gradients_match_differences():
     first[0], first[3, 1] = True, True
     start = np.zeros((3, lm.UNITS))
     _, grad, _ = net.gradients(words, first, live, start)
-    for name in ("state", "input", "embed", "gate", "class"):
-        at = np.unravel_index(np.abs(grad[name]).argmax(), grad[name].shape)
+    for name in ("state", "input", "embed", "gate", "class", "inner", "inner_bias"):
+        rows, found = grad[name]
+        slopes = np.zeros_like(net.weights[name])
+        slopes[rows] = found
+        at = np.unravel_index(np.abs(slopes).argmax(), slopes.shape)
         losses = []
         for move in (1e-3, -1e-3):
             net.weights[name][at] += move
             losses.append(net.gradients(words, first, live, start)[0])
             net.weights[name][at] -= move
-        assert grad[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-3, rel=0.02)
+        assert slopes[at] == pytest.approx((losses[0] - losses[1]) / 2e-3, rel=0.02)
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    """Also after learning, and for words in classes of one and of many."""
+    rng = np.random.default_rng(1)
+    words = np.minimum(rng.geometric(0.02, 20_000), 299)
+    net = lm.Network.start(np.bincount(words, minlength=300))
+    start = lm.log_likelihoods(net, words[:999], np.array([0, 999]))
+    lm.Fitter(net).fit(np.sort(words.reshape(-1, 100), 1).ravel(), np.arange(0, 20_001, 100))
+    assert lm.log_likelihoods(net, words[:999], np.array([0, 999])) != start
+    assert {1} < set(net.class_size.tolist())
+    for state in rng.uniform(-1, 1, (5, lm.UNITS)).astype(np.float32):
+        logs = net.log_probability(np.repeat(state[None], 300, 0), np.arange(300))
+        assert np.exp(logs.astype(np.float64)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_quality_measures(odd, odd_rows, empty):
