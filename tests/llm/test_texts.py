@@ -101,10 +101,22 @@ def test_quality_measures(odd, odd_rows, empty):
         windows = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
         inside = {i + k for i in range(len(words) - 4) if windows[tuple(words[i:i + 5])] > 1 for k in range(5)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(inside))
+        assert r.n_symbols == sum(texts[r.doc_id].count(c) for c in "#*$%&|<>")
+        assert r.base_failed == (len(words) < 10 or 100 * len(inside) > 20 * len(words))
     assert {r.doc_id: r.n_dup_lines for r in rows}[13] == 2
     assert quality.judge(empty).count() == 0
 
 
+def test_a_bad_host_takes_its_good_texts_along(spark):
+    """Invented hosts: one fails in 45 of 50 texts, twenty in none, and a small one in its only text."""
+    rows = [("bad", k % 10 == 0) for k in range(50)] + [(f"host{k % 20}", True) for k in range(1000)] + [("small", False)]
+    docs = spark.createDataFrame([(i, sentence(i, 30) if good else "too short", host) for i, (host, good) in enumerate(rows)], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in quality.judge(docs).collect()}
+    assert all(got[i].base_failed != good and got[i].kept == (good and host != "bad") for i, (host, good) in enumerate(rows))
+    # The shrunk rate lies between the host's own and that of all.
+    assert 46 / 1051 < got[0].failure_rate < 0.9 and got[50].failure_rate < 46 / 1051 < got[1050].failure_rate < 1
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     """The insults are invented words; one is misspelt in the texts that the model has not seen."""
     text = lambda i: sentence(i + 100, 40) + (f" {'grumblewort' if i % 4 else 'snarkle'} {sentence(i, 3)}" if i % 2 == 0 else "")
@@ -167,6 +179,19 @@ def test_url_verdicts(spark):
         ("x.org", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("bad.com", "/de/3", "com/de/", "block"), ("notexample.net", "/de/3", None, "allow")]
 
 
+def test_templates_block_where_pages_have_no_text(spark):
+    """Made-up pages: tag lists are bare, articles are not, also below a path of many segments."""
+    deep, full, bare = "/a/b/c/d/e/f/g", f"<p>{sentence(1, 30)}</p>", "<script>var words = 'a b c d e f g h i j k l';</script><p>No hits</p>"
+    rows = [(f"http://shop.net{start}/{kind}/{k}", html) for start in ("", deep) for kind, html in (("tag", bare), ("news", full)) for k in range(20)]
+    asked = {"http://shop.net/tag/77": "block", "http://shop.net/news/77": "allow", f"http://shop.net{deep}/tag/77": "block",
+             f"http://shop.net{deep}/news/77": "allow", "http://other.net/tag/77": "allow", "http://a.org/tag/1": "allow"}
+    pages = spark.createDataFrame([(k, *r) for k, r in enumerate([*rows, *((url, None) for url in asked)])], "page_id long, url string, html string")
+    judge = lambda pages: url_filters.judge_urls(pages, good=url_filters.has_text(F.col("html")))
+    got = {r.page_id: r.verdict for r in judge(pages).collect()}
+    assert len(got) == pages.count() and [got[len(rows) + k] for k in range(len(asked))] == list(asked.values())
+    assert judge(pages.limit(0)).count() == 0
+
+
 def test_replies_follow_what_they_quote(spark):
     """An invented exchange; turn 3 answers turn 0, and turn 4 quotes on two levels."""
     mails = [(1, 0, "user", "First question\nwith two lines"), (1, 1, "user", "Another topic"), (1, 2, "assistant", "You wrote:\n> Another topic\n\nAn answer"),
