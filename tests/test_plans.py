@@ -85,7 +85,8 @@ def test_yearly_medians_are_pre_aggregated_by_length(spark, small_dir):
     assert "percentile" in plan and "HashAggregate(keys=[release_year" in plan
 
 
-@pytest.mark.parametrize("job", [selection_jobs.selection_tagged_rows], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [selection_jobs.selection_tagged_rows, selection_jobs.selection_unique_rows],
+                         ids=lambda j: j.__name__)
 def test_covered_rows_are_not_shuffled_per_selection(spark, small_dir, job):
     # Rows multiply by the selections that cover them only after the last shuffle.
     after_unfolding, unfolding, _ = physical_plan(job(spark, small_dir)).partition("explode(ids")
