@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lengthwise.plans import catalog_jobs, cleaning_jobs, collection_jobs, selection_jobs
@@ -13,7 +15,7 @@ LAZY_JOBS = [
     cleaning_jobs.yearly_by_tag, cleaning_jobs.tag_era_decline, cleaning_jobs.era_cluster_summary,
     cleaning_jobs.mart_consistency_checks, cleaning_jobs.length_histogram, cleaning_jobs.profile_strings,
     cleaning_jobs.profile_numerics, cleaning_jobs.dataset_dims, cleaning_jobs.approx_yearly_quantiles,
-    selection_jobs.selection_tagged_rows, selection_jobs.selection_unique_rows,
+    selection_jobs.selection_tagged_rows, selection_jobs.selection_unique_rows],
     selection_jobs.selection_summary, selection_jobs.selection_trend, selection_jobs.length_display_limits,
     selection_jobs.genre_trend_panel, selection_jobs.selection_batch_report, selection_jobs.tag_options,
     collection_jobs.scan_page_hits, collection_jobs.page_yield, collection_jobs.tag_hit_counts,
@@ -86,8 +88,13 @@ def test_yearly_medians_are_pre_aggregated_by_length(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [selection_jobs.selection_tagged_rows, selection_jobs.selection_unique_rows],
-                         ids=lambda j: j.__name__)
+                                 ids=lambda j: j.__name__)
 def test_covered_rows_are_not_shuffled_per_selection(spark, small_dir, job):
     # Rows multiply by the selections that cover them only after the last shuffle.
     after_unfolding, unfolding, _ = physical_plan(job(spark, small_dir)).partition("explode(ids")
     assert unfolding and "Exchange" not in after_unfolding
+
+
+def test_batch_report_matches_selections_to_counts_not_lengths(spark, small_dir):
+    plan = physical_plan(selection_jobs.selection_batch_report(spark, small_dir))
+    assert not re.search(r"keys=\[s_lo[^\]]*length_sec", plan)
