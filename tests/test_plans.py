@@ -15,7 +15,7 @@ LAZY_JOBS = [
     cleaning_jobs.yearly_by_tag, cleaning_jobs.tag_era_decline, cleaning_jobs.era_cluster_summary,
     cleaning_jobs.mart_consistency_checks, cleaning_jobs.length_histogram, cleaning_jobs.profile_strings,
     cleaning_jobs.profile_numerics, cleaning_jobs.dataset_dims, cleaning_jobs.approx_yearly_quantiles,
-    selection_jobs.selection_tagged_rows, selection_jobs.selection_unique_rows],
+    selection_jobs.selection_tagged_rows, selection_jobs.selection_unique_rows,
     selection_jobs.selection_summary, selection_jobs.selection_trend, selection_jobs.length_display_limits,
     selection_jobs.genre_trend_panel, selection_jobs.selection_batch_report, selection_jobs.tag_options,
     collection_jobs.scan_page_hits, collection_jobs.page_yield, collection_jobs.tag_hit_counts,
@@ -87,8 +87,8 @@ def test_yearly_medians_are_pre_aggregated_by_length(spark, small_dir):
     assert "percentile" in plan and "HashAggregate(keys=[release_year" in plan
 
 
-@pytest.mark.parametrize("job", [selection_jobs.selection_tagged_rows, selection_jobs.selection_unique_rows],
-                                 ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [selection_jobs.selection_tagged_rows, selection_jobs.selection_unique_rows,
+                                 selection_jobs.era_box_outliers], ids=lambda j: j.__name__)
 def test_covered_rows_are_not_shuffled_per_selection(spark, small_dir, job):
     # Rows multiply by the selections that cover them only after the last shuffle.
     after_unfolding, unfolding, _ = physical_plan(job(spark, small_dir)).partition("explode(ids")
