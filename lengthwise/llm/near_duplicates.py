@@ -107,16 +107,22 @@ def _sets(size: int):
 
 
 def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets are at least ``percent`` per cent alike."""
+    """A stored table of the pairs (a, b) of nodes whose full sets are at least ``percent`` per cent alike.
+
+    The pairs are stored before any set is moved: only the sets they name are shuffled, and
+    none of the others where the pairs are few enough to be sent to every task.
+    """
     sized = lambda side: nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"))
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     # A pair whose sizes differ too much is dropped before any set is moved.
-    near = pairs.distinct().join(sized("a"), "a").join(sized("b"), "b").where(
-        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+    near = stored(pairs.distinct().join(sized("a"), "a").join(sized("b"), "b").where(
+        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"), "near_duplicates")
+    left = near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(near.select("b"), "b", "left_semi")
     shared = F.size(F.array_intersect("x", "y"))
-    return (near.select("a", "b").join(left, "a").join(right, "b")
-            .where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b"))
+    links = stored(left.join(right, "b").where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b"),
+                   "near_duplicates")
+    discard(near)
+    return links
 
 
 def _placed(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -237,18 +243,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # An id alone doesn't name a text: it may be missing, or stand for several texts.
     wanted = (rows.join(near, "node", "left_semi").groupBy("node").agg(F.max(F.struct("doc_id", "text_hash")).alias("row"))
               .select("node", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash")))
+    wanted = stored(wanted, "near_duplicates")
     texts = source.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select("node", "text")
     found = texts.mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
     sets = stored(found.dropDuplicates(["node"]), "near_duplicates")
 
     keys = nodes.select("node", "keys")
-    links = stored(_confirm(_hubs(short, 0), nodes, sets, percent), "near_duplicates")
+    links = _confirm(_hubs(short, 0), nodes, sets, percent)
     roots = components(links)
     for turn in range(1, HUBS + 1):
         old, short = short, stored(_mixed(_placed(short, roots), "short"), "near_duplicates")
         discard(old)
         if turn < HUBS:
-            links = links.union(stored(_confirm(_hubs(short, turn), nodes, sets, percent), "near_duplicates"))
+            links = links.union(_confirm(_hubs(short, turn), nodes, sets, percent))
             discard(roots)
             roots = components(links)
 
@@ -257,19 +264,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     discard(short, tables)
     turn, seen = 0, roots.where("node <> root").count()
     while not members.isEmpty():
-        links = links.union(stored(_confirm(_crossing(members, keys, turn), nodes, sets, percent), "near_duplicates"))
+        links = links.union(_confirm(_crossing(members, keys, turn), nodes, sets, percent))
         discard(roots)
         roots = components(links)
         old, members = members, stored(_mixed(_placed(members, roots), "key"), "near_duplicates")
         discard(old)
         merged = roots.where("node <> root").count()
-        if merged == seen:
+        # Small tables are done after one turn, and what large ones still hide is found by the exact join below.
+        if (merged - seen) * 100 <= seen:
             break
         seen, turn = merged, turn + 1
 
     mixed = stored(members.where(F.col("n") > SMALL_TABLE).select("node", "root").distinct(), "near_duplicates")
     if not mixed.isEmpty():
-        found = stored(_confirm(_across(mixed, sets, percent), nodes, sets, percent), "near_duplicates")
+        found = _confirm(_across(mixed, sets, percent), nodes, sets, percent)
         if not found.isEmpty():
             roots = components(links.union(found))
 

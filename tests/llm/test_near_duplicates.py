@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 import pytest
 
 from lengthwise.llm.graph import components
 from lengthwise.llm.near_duplicates import PART, _parts, near_duplicates
+from lengthwise.llm.tables import stored
 
 
 def _shingles(text, size):
@@ -94,3 +96,16 @@ def test_odd_rows(odd, odd_rows, empty):
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {(r.node, r.root) for r in components(edges).collect()} == {*((i, 0) for i in range(41)), (100, 100), (101, 100)}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {b.toString() for b in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(blocks.getAllBlocks())
+                        if b.toString().startswith("shuffle_")}
+    before = shuffled()
+    table = stored(spark.range(5_000).repartition(7, "id"), "test")
+    deadline = time.monotonic() + 5
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 5_000
