@@ -29,6 +29,7 @@ FUZZY_LENGTH = 6        # words from this length on also match with one edit
 CONTEXT = 80            # letters on each side in which quotation marks are looked for
 QUOTES = "\"“”„«»‹›"
 THRESHOLD = 0.7
+SLICE_BYTES = 1 << 18   # text matched at once; each byte takes some 50 more while it is
 
 DEAD, WORD, STEM, FUZZY = range(4)  # automaton states that end a walk
 
@@ -108,7 +109,7 @@ class Automaton:
         """For each text, log counts of hits by kind (word, stem, near miss), bare and then quoted."""
         out = np.zeros((len(texts), 6))
         quote_marks = np.array([ord(c) for c in QUOTES], np.uint32)
-        for row, data, offsets in flat_text.slices(texts):
+        for row, data, offsets in flat_text.slices(texts, SLICE_BYTES):
             heads = np.flatnonzero((data & 0xC0) != 0x80)
             points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
             # A blank after each text keeps its last word apart from the next text.

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -130,6 +131,19 @@ def test_toxicity_on_held_out_texts(spark, odd, empty):
     assert odd.select(toxicity.toxicity(toxicity.learn(odd, labels.limit(0)))).count() == odd.count()
 
 
+def test_matching_a_long_column_takes_little_memory():
+    automaton = toxicity.Automaton.build(["scoundrel"], ["vill"])
+    texts = pa.array(["a scoundrel and a villain " * 80] * 4_000)
+    tracemalloc.start()
+    try:
+        found = automaton.features(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(found, [np.log1p([80, 80, 0, 0, 0, 0])])
+    assert peak < 5 * texts.nbytes
+
+
 def test_benchmark_passages(spark, odd, empty):
     items = [sentence(50, 40), sentence(51, 60), "short", None]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
