@@ -24,7 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lengthwise.llm import flat_text
@@ -37,6 +38,7 @@ SMALL_TABLE = 12  # nodes of a table that are all compared with each other
 PART = 5_000     # nodes of a table that are put in order together, about
 HUBS = 3         # nodes that each one is compared with before tables are formed
 BLOCK = 1_000    # nodes with one shingle that a task compares with as many others
+SPOTS = 1 << 25   # bits that tell which texts are compared: 4 MB for every task
 _SEED = 20_231
 
 
@@ -62,6 +64,15 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.nd
         yield (np.concatenate(sets) if sets else hashes), np.cumsum([0, *map(len, sets)])
 
 
+def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each set that isn't empty: its node."""
+    filled = np.flatnonzero(np.diff(bounds))
+    if not len(filled):
+        return np.zeros(0, np.int64)
+    sums = np.add.reduceat(flat_text.mix(hashes ^ np.uint64(_SEED)), bounds[filled])
+    return flat_text.mix(sums + np.diff(bounds)[filled].astype(np.uint64)).view(np.int64)
+
+
 def _signatures(size: int):
     """Arrow batches of (doc_id, text, text's hash) to set size, a hash of the set, and its short keys."""
     rng = np.random.default_rng(_SEED)
@@ -73,18 +84,17 @@ def _signatures(size: int):
             for hashes, bounds in shingle_sets(batch.column(1), size):
                 filled = np.flatnonzero(np.diff(bounds))
                 keys = np.zeros((len(bounds) - 1, 2 * KEYS), np.int64)
-                digest = np.zeros(len(bounds) - 1, np.uint64)
+                digest = np.zeros(len(bounds) - 1, np.int64)
                 if len(filled):
                     starts = bounds[filled]
-                    digest[filled] = flat_text.mix(np.add.reduceat(flat_text.mix(hashes ^ np.uint64(_SEED)), starts)
-                                                   + np.diff(bounds)[filled].astype(np.uint64))
+                    digest[filled] = _digests(hashes, bounds)
                     for k, row in enumerate(factors):
                         key = np.full(len(filled), k + 1, np.uint64)
                         for factor in row:
                             low = np.minimum.reduceat(hashes * factor, starts)
                             key = flat_text.mix(key * np.uint64(31) + low)
                         keys[filled, k] = key.view(np.int64)
-                parts.append((np.diff(bounds), digest.view(np.int64), keys))
+                parts.append((np.diff(bounds), digest, keys))
             if not parts:
                 continue
             counts, digests, keys = (np.concatenate(x) for x in zip(*parts))
@@ -96,33 +106,42 @@ def _signatures(size: int):
 
 
 def _sets(size: int):
+    """Arrow batches of texts to the node and the full set of each that has words."""
     def run(batches):
         for batch in batches:
-            at = 0
-            for hashes, bounds in shingle_sets(batch.column(1), size):
-                lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(lists)), lists], ["node", "shingles"])
-                at += len(lists)
+            for hashes, bounds in shingle_sets(batch.column(0), size):
+                ends = np.concatenate([[0], bounds[1:][np.diff(bounds) > 0]])
+                lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(_digests(hashes, bounds)), lists], ["node", "shingles"])
     return run
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """A stored table of the pairs (a, b) of nodes whose full sets are at least ``percent`` per cent alike.
+def _among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` are in ``wanted``, and a few others.
 
-    The pairs are stored before any set is moved: only the sets they name are shuffled, and
-    none of the others where the pairs are few enough to be sent to every task.
+    Every task gets a map of ``SPOTS`` bits, whatever the size of ``wanted``, so that no row is shuffled.
     """
-    sized = lambda side: nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"))
-    # A pair whose sizes differ too much is dropped before any set is moved.
-    near = stored(pairs.distinct().join(sized("a"), "a").join(sized("b"), "b").where(
-        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"), "near_duplicates")
-    left = near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(near.select("b"), "b", "left_semi")
+    spot = F.pmod(F.xxhash64(*keys), F.lit(SPOTS))
+    bits = (wanted.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits")))
+    place = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bits), F.bitmap_bucket_number(spot) == F.col("bucket"))
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
+
+
+def _alike(one: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can be ``percent`` per cent alike."""
+    return F.least(one, other) * 100 >= F.greatest(one, other) * percent
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A stored table of the pairs (a, b) of nodes whose full sets are at least ``percent`` per cent alike."""
+    left = pairs.distinct().join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    links = stored(left.join(right, "b").where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b"),
-                   "near_duplicates")
-    discard(near)
-    return links
+    return stored(left.join(right, "b").where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b"),
+                  "near_duplicates")
 
 
 def _placed(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -136,20 +155,24 @@ def _mixed(members: DataFrame, key: str) -> DataFrame:
     return members.join(mixed, key, "left_semi")
 
 
-def _hubs(short: DataFrame, turn: int) -> DataFrame:
+def _closest(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node, b, and the one that it has ``met`` (node, other) most often, a."""
+    best = met.groupBy("node", "other").agg(F.count("*").alias("times")).groupBy("node").agg(F.max(F.struct("times", "other")).alias("best"))
+    return best.select(F.col("best.other").alias("a"), F.col("node").alias("b"))
+
+
+def _hubs(short: DataFrame, turn: int, percent: int) -> DataFrame:
     """For each node the one from another component that most of its short keys have in common as their hub."""
-    hubs = short.groupBy("short").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")).alias("hub"))
-    met = (short.join(hubs, "short").where("root <> hub.root").groupBy("node", F.col("hub.node").alias("hub")).agg(F.count("*").alias("shared"))
-           .groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("best")))
-    return met.select(F.least("node", "best.hub").alias("a"), F.greatest("node", "best.hub").alias("b"))
+    hubs = short.groupBy("short").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root", "size")).alias("hub"))
+    return _closest(short.join(hubs, "short").where("root <> hub.root").where(_alike("size", "hub.size", percent)).select("node", F.col("hub.node").alias("other")))
 
 
 def _tables(short: DataFrame) -> DataFrame:
     """The tables (key) that each node may share with another, from pairs of its short keys."""
-    sides = short.groupBy("node", "root").agg(
+    sides = short.groupBy("node", "root", "size").agg(
         F.collect_list(F.when(F.col("place") < KEYS, F.col("short"))).alias("x"), F.collect_list(F.when(F.col("place") >= KEYS, F.col("short"))).alias("y"))
-    pairs = sides.select("node", "root", "y", F.explode("x").alias("x")).select("node", "root", "x", F.explode("y").alias("y"))
-    return pairs.select("node", "root", F.xxhash64("x", "y").alias("key"))
+    pairs = sides.select("node", "root", "size", "y", F.explode("x").alias("x")).select("node", "root", "size", "x", F.explode("y").alias("y"))
+    return pairs.select("node", "root", "size", F.xxhash64("x", "y").alias("key"))
 
 
 def _parts(members: DataFrame, turn: int) -> DataFrame:
@@ -158,17 +181,17 @@ def _parts(members: DataFrame, turn: int) -> DataFrame:
     return members.withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("n") / PART)))
 
 
-def _crossing(members: DataFrame, keys: DataFrame, turn: int) -> DataFrame:
+def _crossing(members: DataFrame, keys: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs of nodes from different components that share a table: all of them in small
     tables, in larger ones the neighbours in an order by three of the short keys."""
-    other = members.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    within = (members.where(F.col("n") <= SMALL_TABLE).join(other, "key").where("node < b and root <> root_b")
+    other = members.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
+    within = (members.where(F.col("n") <= SMALL_TABLE).join(other, "key").where("node < b and root <> root_b").where(_alike("size", "size_b", percent))
               .select(F.col("node").alias("a"), "b"))
     order = [F.element_at("keys", (turn * 7 + i * 5) % (2 * KEYS) + 1) for i in range(3)]
     likeness = keys.select("node", F.struct(*order).alias("likeness"))
-    beside = F.lag(F.struct("node", "root")).over(Window.partitionBy("key", "part").orderBy("likeness", "node"))
+    beside = F.lag(F.struct("node", "root", "size")).over(Window.partitionBy("key", "part").orderBy("likeness", "node"))
     across = (_parts(members.where(F.col("n") > SMALL_TABLE), turn).join(likeness, "node").withColumn("beside", beside).where("beside.root <> root")
-              .select(F.least("node", "beside.node").alias("a"), F.greatest("node", "beside.node").alias("b")))
+              .where(_alike("size", "beside.size", percent)).select(F.least("node", "beside.node").alias("a"), F.greatest("node", "beside.node").alias("b")))
     return within.union(across)
 
 
@@ -236,26 +259,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = (rows.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"), F.first("keys").alias("keys")))
     nodes = stored(nodes, "near_duplicates")
-    short = nodes.select("node", F.col("node").alias("root"), F.posexplode("keys").alias("place", "short"))
+    short = nodes.select("node", F.col("node").alias("root"), "size", F.posexplode("keys").alias("place", "short"))
     short = stored(_mixed(short, "short"), "near_duplicates")
 
-    near = short.select("node").distinct()
     # An id alone doesn't name a text: it may be missing, or stand for several texts.
-    wanted = (rows.join(near, "node", "left_semi").groupBy("node").agg(F.max(F.struct("doc_id", "text_hash")).alias("row"))
-              .select("node", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash")))
-    wanted = stored(wanted, "near_duplicates")
-    texts = source.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select("node", "text")
+    wanted = rows.join(short.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.max(F.struct("doc_id", "text_hash")).alias("row"))
+    texts = _among(source, wanted.select("row.*"), "doc_id", "text_hash").select("text")
     found = texts.mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
-    sets = stored(found.dropDuplicates(["node"]), "near_duplicates")
+    # Dealt by node once: a comparison then moves one set for each pair, and none that no pair names.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = found.repartition(parts, "node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
 
     keys = nodes.select("node", "keys")
-    links = _confirm(_hubs(short, 0), nodes, sets, percent)
+    links = _confirm(_hubs(short, 0, percent), sets, percent)
     roots = components(links)
     for turn in range(1, HUBS + 1):
         old, short = short, stored(_mixed(_placed(short, roots), "short"), "near_duplicates")
         discard(old)
         if turn < HUBS:
-            links = links.union(_confirm(_hubs(short, turn), nodes, sets, percent))
+            links = links.union(_confirm(_hubs(short, turn, percent), sets, percent))
             discard(roots)
             roots = components(links)
 
@@ -264,7 +286,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     discard(short, tables)
     turn, seen = 0, roots.where("node <> root").count()
     while not members.isEmpty():
-        links = links.union(_confirm(_crossing(members, keys, turn), nodes, sets, percent))
+        links = links.union(_confirm(_crossing(members, keys, turn, percent), sets, percent))
         discard(roots)
         roots = components(links)
         old, members = members, stored(_mixed(_placed(members, roots), "key"), "near_duplicates")
@@ -277,9 +299,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     mixed = stored(members.where(F.col("n") > SMALL_TABLE).select("node", "root").distinct(), "near_duplicates")
     if not mixed.isEmpty():
-        found = _confirm(_across(mixed, sets, percent), nodes, sets, percent)
+        found = _confirm(_across(mixed, sets, percent), sets, percent)
         if not found.isEmpty():
             roots = components(links.union(found))
+    sets.unpersist()
 
     groups = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = groups.join(groups.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("node", "component_id")

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from lengthwise.llm.graph import components
-from lengthwise.llm.near_duplicates import PART, _parts, near_duplicates
+from lengthwise.llm.near_duplicates import PART, _among, _parts, near_duplicates
 from lengthwise.llm.tables import stored
 
 
@@ -83,6 +83,20 @@ def test_large_tables_are_sorted_in_parts(spark):
     assert len(sizes) == 4 and max(sizes) < 1.1 * PART
 
 
+def test_wanted_rows_are_picked_without_moving_any(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) as id", "id * 31 as hash", "repeat('x', 50) as text")
+    wanted = spark.createDataFrame([(k, k * 31) for k in range(0, 20_000, 40)] + [(None, 7 * 31)], "id long, hash long").repartition(5)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = _among(rows, wanted, "id", "hash")
+        found = {(r.id, r.hash) for r in picked.select("id", "hash").collect()}
+        assert "SortMergeJoin" not in picked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {tuple(r) for r in wanted.collect()} <= found and len(found) < 520
+
+
 def test_odd_rows(odd, odd_rows, empty):
     rows = near_duplicates(odd).collect()
     assert len(rows) == len(odd_rows)
