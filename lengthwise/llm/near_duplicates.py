@@ -183,7 +183,7 @@ def _parts(members: DataFrame, turn: int) -> DataFrame:
 
 def _crossing(members: DataFrame, keys: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs of nodes from different components that share a table: all of them in small
-    tables, in larger ones the neighbours in an order by three of the short keys."""
+    tables; in larger ones, ordered by three of the short keys, each node and its most frequent neighbour."""
     other = members.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
     within = (members.where(F.col("n") <= SMALL_TABLE).join(other, "key").where("node < b and root <> root_b").where(_alike("size", "size_b", percent))
               .select(F.col("node").alias("a"), "b"))
@@ -191,8 +191,8 @@ def _crossing(members: DataFrame, keys: DataFrame, turn: int, percent: int) -> D
     likeness = keys.select("node", F.struct(*order).alias("likeness"))
     beside = F.lag(F.struct("node", "root", "size")).over(Window.partitionBy("key", "part").orderBy("likeness", "node"))
     across = (_parts(members.where(F.col("n") > SMALL_TABLE), turn).join(likeness, "node").withColumn("beside", beside).where("beside.root <> root")
-              .where(_alike("size", "beside.size", percent)).select(F.least("node", "beside.node").alias("a"), F.greatest("node", "beside.node").alias("b")))
-    return within.union(across)
+              .where(_alike("size", "beside.size", percent)).select("node", F.col("beside.node").alias("other")))
+    return within.union(_closest(across))
 
 
 def _rarest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -289,15 +289,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         links = links.union(_confirm(_crossing(members, keys, turn, percent), sets, percent))
         discard(roots)
         roots = components(links)
-        old, members = members, stored(_mixed(_placed(members, roots), "key"), "near_duplicates")
+        # All pairs of small tables have been compared by now.
+        old, members = members, stored(_mixed(_placed(members.where(F.col("n") > SMALL_TABLE), roots), "key"), "near_duplicates")
         discard(old)
         merged = roots.where("node <> root").count()
-        # Small tables are done after one turn, and what large ones still hide is found by the exact join below.
+        # What large tables still hide is found by the exact join below.
         if (merged - seen) * 100 <= seen:
             break
         seen, turn = merged, turn + 1
 
-    mixed = stored(members.where(F.col("n") > SMALL_TABLE).select("node", "root").distinct(), "near_duplicates")
+    mixed = stored(members.select("node", "root").distinct(), "near_duplicates")
     if not mixed.isEmpty():
         found = _confirm(_across(mixed, sets, percent), sets, percent)
         if not found.isEmpty():

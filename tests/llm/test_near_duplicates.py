@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from lengthwise.llm.graph import components
-from lengthwise.llm.near_duplicates import PART, _among, _parts, near_duplicates
+from lengthwise.llm.near_duplicates import PART, _among, _crossing, _parts, near_duplicates
 from lengthwise.llm.tables import stored
 
 
@@ -83,6 +83,33 @@ def test_large_tables_are_sorted_in_parts(spark):
     assert len(sizes) == 4 and max(sizes) < 1.1 * PART
 
 
+def test_nodes_of_large_tables_meet_one_neighbour_a_turn(spark):
+    rng = random.Random(6)
+    nodes = range(200)
+    members = spark.createDataFrame([(key, node, node, 100, 200) for key in range(30) for node in nodes], "key long, node long, root long, size long, n long")
+    keys = spark.createDataFrame([(node, [rng.randrange(20) for _ in range(24)]) for node in nodes], "node long, keys array<long>")
+    for turn in range(3):
+        met = _crossing(members, keys, turn, 80).collect()
+        assert len(nodes) - 1 <= len(met) == len({r.b for r in met})
+
+
+def test_small_tables_are_compared_once(spark, monkeypatch):
+    """Made-up pairs of texts that share tables but are not alike, beside a chain of near copies that takes several turns."""
+    seen = []
+
+    def crossing(members, *rest):
+        seen.append(members.where("n <= 12").count())
+        return _crossing(members, *rest)
+    monkeypatch.setattr("lengthwise.llm.near_duplicates._crossing", crossing)
+    words = lambda name, a, b: [f"{name}{k}" for k in range(a, b)]
+    texts = [" ".join(words("c", 9 * k, 9 * k + 100)) for k in range(120)]
+    texts += [" ".join(words(f"p{k}x", 0, 150) + words(f"p{k}{side}", 0, 25)) for k in range(60) for side in "ab"]
+    rows = list(enumerate(texts))
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1).collect()}
+    assert got == {k: 0 if k < 120 else k for k in range(240)}
+    assert seen and not any(seen[1:])
+
+
 def test_wanted_rows_are_picked_without_moving_any(spark):
     rows = spark.range(20_000).selectExpr("nullif(id, 7) as id", "id * 31 as hash", "repeat('x', 50) as text")
     wanted = spark.createDataFrame([(k, k * 31) for k in range(0, 20_000, 40)] + [(None, 7 * 31)], "id long, hash long").repartition(5)
