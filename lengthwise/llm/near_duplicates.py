@@ -10,8 +10,10 @@ Tables only suggest pairs. Documents with equal shingle sets are one node from t
 so copies cost nothing. A table can't join two components unless both of its short keys do.
 So each node is first compared with a few hubs, each the node that shares most of its short
 keys, and only short keys that still belong to different components are paired into tables.
-These compare neighbours from different components in changing orders of likeness. A group
-of thousands of near copies so costs a few comparisons for each member, never all pairs.
+Small tables compare all their pairs. Large ones are not unfolded: their nodes are ordered by
+likeness within the short keys that form them, and neighbours from different components are
+compared. A group of thousands of near copies so costs a few rows and comparisons for each
+member, never all pairs.
 
 Neighbours alone would miss links inside large families whose members are just not alike
 enough, such as pages from one template. Nodes of large tables that stay mixed are therefore
@@ -172,7 +174,25 @@ def _tables(short: DataFrame) -> DataFrame:
     sides = short.groupBy("node", "root", "size").agg(
         F.collect_list(F.when(F.col("place") < KEYS, F.col("short"))).alias("x"), F.collect_list(F.when(F.col("place") >= KEYS, F.col("short"))).alias("y"))
     pairs = sides.select("node", "root", "size", "y", F.explode("x").alias("x")).select("node", "root", "size", "x", F.explode("y").alias("y"))
-    return pairs.select("node", "root", "size", F.xxhash64("x", "y").alias("key"))
+    return pairs.withColumn("key", F.xxhash64("x", "y"))
+
+
+def _groups(short: DataFrame) -> DataFrame:
+    """Members of the groups (key, of ``n`` nodes) that are compared: small tables that mix
+    components, and in place of larger ones the short keys that form them.
+
+    A node of a large family may be in all ``KEYS * KEYS`` tables, but has only ``2 * KEYS`` short keys.
+    """
+    tables = _tables(short)
+    mixed = stored(tables.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.first("x").alias("x"),
+                                             F.first("y").alias("y")).where("low <> high").select("key", "n", "x", "y"), "near_duplicates")
+    small = tables.join(mixed.where(F.col("n") <= SMALL_TABLE).select("key", "n"), "key")
+    large = short.join(mixed.where(F.col("n") > SMALL_TABLE).select(F.explode(F.array("x", "y")).alias("short")).distinct(), "short", "left_semi")
+    large = large.join(large.groupBy("short").agg(F.count("*").alias("n")), "short").withColumnRenamed("short", "key")
+    columns = ["key", "node", "root", "size", "n"]
+    groups = stored(small.select(columns).union(large.select(columns)), "near_duplicates")
+    discard(mixed)
+    return groups
 
 
 def _parts(members: DataFrame, turn: int) -> DataFrame:
@@ -182,8 +202,8 @@ def _parts(members: DataFrame, turn: int) -> DataFrame:
 
 
 def _crossing(members: DataFrame, keys: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs of nodes from different components that share a table: all of them in small
-    tables; in larger ones, ordered by three of the short keys, each node and its most frequent neighbour."""
+    """Pairs of nodes from different components that share a group: all of them in small
+    groups; in larger ones, ordered by three of the short keys, each node and its most frequent neighbour."""
     other = members.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
     within = (members.where(F.col("n") <= SMALL_TABLE).join(other, "key").where("node < b and root <> root_b").where(_alike("size", "size_b", percent))
               .select(F.col("node").alias("a"), "b"))
@@ -281,9 +301,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             discard(roots)
             roots = components(links)
 
-    tables = stored(_mixed(_tables(short), "key"), "near_duplicates")
-    members = stored(tables.join(tables.groupBy("key").agg(F.count("*").alias("n")), "key"), "near_duplicates")
-    discard(short, tables)
+    members = _groups(short)
+    discard(short)
     turn, seen = 0, roots.where("node <> root").count()
     while not members.isEmpty():
         links = links.union(_confirm(_crossing(members, keys, turn, percent), sets, percent))

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from lengthwise.llm.graph import components
-from lengthwise.llm.near_duplicates import PART, _among, _crossing, _parts, near_duplicates
+from lengthwise.llm.near_duplicates import KEYS, PART, _among, _crossing, _parts, near_duplicates
 from lengthwise.llm.tables import stored
 
 
@@ -110,6 +110,22 @@ def test_small_tables_are_compared_once(spark, monkeypatch):
     assert seen and not any(seen[1:])
 
 
+def test_large_tables_are_not_unfolded_for_every_node(spark, monkeypatch):
+    """Made-up pages of one template are 78 % alike, so that they share most tables and have no links; two others are 99 % alike."""
+    seen = []
+
+    def crossing(members, *rest):
+        seen.append([r["count"] for r in members.where("n > 12").groupBy("node").count().collect()])
+        return _crossing(members, *rest)
+    monkeypatch.setattr("lengthwise.llm.near_duplicates._crossing", crossing)
+    template = [f"t{k}" for k in range(400)]
+    texts = [" ".join(template + [f"p{page}x{k}" for k in range(56)]) for page in range(120)]
+    rows = list(enumerate([*texts, texts[50] + " more"]))
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1).collect()}
+    assert got == {k: 50 if k == 120 else k for k in range(121)}
+    assert len(seen[0]) == 121 and max(map(max, filter(None, seen))) <= 2 * KEYS
+
+
 def test_wanted_rows_are_picked_without_moving_any(spark):
     rows = spark.range(20_000).selectExpr("nullif(id, 7) as id", "id * 31 as hash", "repeat('x', 50) as text")
     wanted = spark.createDataFrame([(k, k * 31) for k in range(0, 20_000, 40)] + [(None, 7 * 31)], "id long, hash long").repartition(5)
